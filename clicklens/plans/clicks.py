@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.numeric import nearest_center
@@ -22,6 +22,7 @@ from clicklens.operators.features import (
     code_vector, feature_columns, fit_value_indexer, hash_fraction, index_col, is_test_row,
     value_codes,
 )
+from clicklens.operators.neighbours import knn_pairs, majority_vote
 from clicklens.operators.relational import zip_by_position
 from clicklens.operators.reports import signature_shares
 from clicklens.plans.common import CAR_FEATURES, distinct_hits, load
@@ -279,3 +280,87 @@ FROM (SELECT column_name, column_index FROM duckdb_columns()
         ('visit_high', 'visit_low', 'platform', 'channel', 'browser_language', 'hit_time',
          'hit_id'))
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Nearest-neighbour trim prediction
+
+KNN_K = 10
+KNN_TARGET = "trim_level"
+KNN_PREDICTORS = ("body_type", "body_colour", "model_line", "engine")
+APPROX_RADIUS, APPROX_BUCKET, APPROX_TABLES = 3.0, 2.0, 3
+
+
+def _knn_sides(spark: SparkSession, root: str):
+    """Coded hits split into test hits and training candidates.
+
+    Training hits collapse to their distinct predictor vectors, each keeping only its
+    ``KNN_K`` smallest hit ids: a hit beyond those can never be among a query's nearest
+    ``KNN_K`` because as many hits at the same distance have smaller ids. The row-number
+    limit is applied inside each task before the shuffle, so a hot vector is cut early.
+    """
+    _, coded = _coded(spark, root)
+    pred_cols = [index_col(f) for f in KNN_PREDICTORS]
+    vec = F.array(*[F.col(c).cast("double") for c in pred_cols])
+    key = F.concat_ws(",", *[F.col(c).cast("string") for c in pred_cols])
+    coded = coded.select("hit_id", F.col(KNN_TARGET).alias("target"), vec.alias("vec"),
+                         key.alias("vkey"),
+                         is_test_row(F.col("hit_id"), SPLIT_TEST_SHARE, SPLIT_SEED)
+                         .alias("is_test"))
+    test = coded.where("is_test")
+    train = coded.where(~F.col("is_test"))
+    first_ids = Window.partitionBy("vkey").orderBy("hit_id")
+    items = train.withColumn("_rk", F.row_number().over(first_ids)).where(
+        F.col("_rk") <= KNN_K).drop("_rk")
+    return test, items
+
+
+def click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Trim predicted for each held-out hit by a vote of its 10 nearest training hits."""
+    test, items = _knn_sides(spark, root)
+    queries = test.select(F.col("vkey").alias("qid"), "vec").distinct()
+    pairs = knn_pairs(queries, items.select(F.col("hit_id").alias("tid"), "vec"), KNN_K)
+    votes = majority_vote(pairs, items.select(F.col("hit_id").alias("tid"),
+                                              F.col("target").alias("label")), KNN_K)
+    return test.join(votes, test["vkey"] == votes["qid"]).select(
+        "hit_id", F.col("target").alias("actual"), "predicted", "share")
+
+
+def click_trim_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of held-out hits whose trim the neighbour vote predicts correctly."""
+    preds = click_trim_predictions(spark, root)
+    hit = F.when(F.col("actual") == F.col("predicted"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return preds.agg(F.count(F.lit(1)).alias("rows"), (F.avg(hit) * 100.0).alias("accuracy"))
+
+
+def approx_click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Trim prediction from approximate neighbours found by random-projection LSH.
+
+    Distinct test and training predictor vectors are joined on shared hash buckets within
+    ``APPROX_RADIUS``; each test vector votes over the 10 nearest training hits among those
+    candidates. A test vector without candidates takes the most frequent training trim.
+    Cost grows with bucket collisions instead of the exact search's pruned cells.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH
+    from pyspark.ml.functions import array_to_vector
+
+    test, items = _knn_sides(spark, root)
+    qv = test.select("vkey", "vec").distinct().withColumn("v", array_to_vector("vec"))
+    tv = items.select("vkey", "vec").distinct().withColumn("v", array_to_vector("vec"))
+    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=APPROX_BUCKET,
+                                      numHashTables=APPROX_TABLES, seed=SPLIT_SEED).fit(tv)
+    near = lsh.approxSimilarityJoin(qv, tv, APPROX_RADIUS, distCol="d").select(
+        F.col("datasetA.vkey").alias("qid"), F.col("datasetB.vkey").alias("tkey"), "d")
+    cand = near.join(items.select(F.col("vkey").alias("tkey"), F.col("hit_id").alias("tid")),
+                     "tkey")
+    order = Window.partitionBy("qid").orderBy("d", "tid")
+    pairs = cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= KNN_K)
+    votes = majority_vote(pairs, items.select(F.col("hit_id").alias("tid"),
+                                              F.col("target").alias("label")), KNN_K)
+    fallback = items.groupBy("target").agg(F.count(F.lit(1)).alias("n")).orderBy(
+        F.desc("n"), "target").limit(1).select(F.col("target").alias("_fallback"))
+    out = test.join(votes, test["vkey"] == votes["qid"], "left").join(F.broadcast(fallback),
+                                                                       how="left")
+    return out.select("hit_id", F.col("target").alias("actual"),
+                      F.coalesce("predicted", "_fallback").alias("predicted"),
+                      F.coalesce("share", F.lit(0.0)).alias("share"))

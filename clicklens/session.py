@@ -78,3 +78,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` under ``root`` as a file stream.
+
+    Files named ``<name>.parquet`` in ``root`` are picked up as they land; each file is
+    processed once per checkpoint.
+    """
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(root)
