@@ -49,11 +49,13 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
     """The k nearest training rows of every query: ``qid, tid, distance, rank`` (1..k).
 
     ``queries`` has ``qid, vec`` and ``train`` has ``tid, vec`` (``array<double>``, equal
-    lengths). Ties in distance go to the smaller ``tid``. With ``exclude_self`` a training
+    lengths); rows with a null vector take no part. Ties in distance go to the smaller ``tid``. With ``exclude_self`` a training
     row with ``tid == qid`` is never a neighbour of that query (leave one out).
     """
     spark = train.sparkSession
     train = train.select(F.col(tid).alias("_tid"), F.col(vec).cast("array<double>").alias("_tv"))
+    train = train.where(F.col("_tv").isNotNull())
+    queries = queries.where(F.col(vec).isNotNull())
     n = train.count()
     if n == 0:
         qtype = queries.schema[qid].dataType.simpleString()

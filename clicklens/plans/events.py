@@ -294,3 +294,18 @@ SELECT hit_id, record_key,
        array_to_string(string_split(record_key, '_')[4:], ' ') AS serie
 FROM k
 """
+
+HITS_EVENT_COUNTS_SQL = f"""
+WITH v AS ({_VALID_HITS}),
+kept AS (SELECT * FROM v WHERE epoch IS NOT NULL AND event_name IN ('Registration')
+         AND event_outcome IN ('Failed', 'Request Success')
+         AND epoch BETWEEN 1451606400 AND 1493942400),
+firsts AS (SELECT visit_high, visit_low, visit_num, event_name, event_outcome,
+                  min(epoch) AS epoch FROM kept GROUP BY ALL)
+SELECT event_name AS event_369, event_outcome AS event_370,
+       event_name || ' ' || event_outcome AS serie,
+       strftime(make_timestamp(epoch * 1000000), '%b %Y') AS label,
+       date_trunc('month', make_timestamp(epoch * 1000000)) AS month_start,
+       count(*) AS hits
+FROM firsts GROUP BY ALL
+"""
