@@ -5,8 +5,8 @@ the smallest hash of their id). Each query first scans its own cell to get an up
 ``r`` on its k-th neighbour distance, then visits only the cells whose pivot distance minus
 the cell radius is at most ``r`` (triangle inequality), and keeps the k nearest candidates
 by (distance, id). The result equals brute force; the work is the pairs inside visited
-cells, not all pairs. Distances to pivots are computed in Arrow batches with NumPy; the
-exact distances of candidate pairs are JVM expressions.
+cells, not all pairs. Distances are computed in Arrow batches with NumPy, per bounded
+block of queries and training rows.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.numeric import euclidean_distance
-
 #: Target average number of training points per pivot cell, and the pivot cap.
-CELL_TARGET, MAX_PIVOTS = 64, 256
+CELL_TARGET, MAX_PIVOTS = 256, 256
+#: Most training or query rows handled together in one scoring group.
+BLOCK_ROWS = 2048
 _SLACK = 1e-7
+_PAIR_SCHEMA = "_qid {qtype}, _tid bigint, _d double"
 
 
 def _pivot_distances(pivots: np.ndarray):
@@ -44,21 +45,71 @@ def _argmin(arr: Column) -> Column:
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
+def _score_blocks(k: int, exclude_self: bool):
+    """Cogroup function: exact distances of one block of queries to one block of training
+    rows, keeping each query's k nearest (distance, id) within the block.
+
+    Squared differences are summed coordinate by coordinate, in order, over the whole
+    query-by-training matrix, so equal vectors give bit-equal distances and ties are decided
+    by training id exactly as a brute-force scan would.
+    """
+
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({"_qid": pd.Series([], dtype=object),
+                             "_tid": pd.Series([], dtype="int64"),
+                             "_d": pd.Series([], dtype="float64")})
+
+    def score(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
+        if qdf.empty or tdf.empty:
+            return empty()
+        tv = np.stack(tdf["_tv"].to_numpy()).astype(np.float64)
+        tid = tdf["_tid"].to_numpy(dtype=np.int64)
+        qv = np.stack(qdf["_qv"].to_numpy()).astype(np.float64)
+        qids = qdf["_qid"].to_numpy()
+        acc = np.zeros((len(qv), len(tv)))
+        for j in range(tv.shape[1]):
+            diff = qv[:, j][:, None] - tv[:, j][None, :]
+            acc += diff * diff
+        dist = np.sqrt(acc)
+        if exclude_self:
+            dist[qids[:, None] == tid[None, :]] = np.inf
+        if "_bound" in qdf:
+            b = qdf["_bound"].to_numpy(dtype=np.float64)[:, None]
+            dist[dist > b + _SLACK * (1.0 + b)] = np.inf
+        kk = min(k, dist.shape[1])
+        kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
+        rows, cols = np.nonzero((dist <= kth[:, None]) & np.isfinite(dist))
+        if len(rows) == 0:
+            return empty()
+        out = pd.DataFrame({"_qid": qids[rows], "_tid": tid[cols], "_d": dist[rows, cols],
+                            "_row": rows})
+        out = out.sort_values(["_row", "_d", "_tid"], kind="stable")
+        out = out[out.groupby("_row").cumcount() < k]
+        return out[["_qid", "_tid", "_d"]]
+
+    return score
+
+
 def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool = False,
               qid: str = "qid", tid: str = "tid", vec: str = "vec") -> DataFrame:
     """The k nearest training rows of every query: ``qid, tid, distance, rank`` (1..k).
 
     ``queries`` has ``qid, vec`` and ``train`` has ``tid, vec`` (``array<double>``, equal
-    lengths); rows with a null vector take no part. Ties in distance go to the smaller ``tid``. With ``exclude_self`` a training
-    row with ``tid == qid`` is never a neighbour of that query (leave one out).
+    lengths); rows with a null vector take no part. Ties in distance go to the smaller
+    ``tid``. With ``exclude_self`` a training row with ``tid == qid`` is never a neighbour
+    of that query (leave one out).
+
+    Scoring runs per (cell, training block, query chunk) group of at most
+    :data:`BLOCK_ROWS` training rows and about as many queries, so no group grows with the
+    data; each group keeps only k candidates per query before the final per-query top-k.
     """
     spark = train.sparkSession
     train = train.select(F.col(tid).alias("_tid"), F.col(vec).cast("array<double>").alias("_tv"))
     train = train.where(F.col("_tv").isNotNull())
     queries = queries.where(F.col(vec).isNotNull())
+    qtype = queries.schema[qid].dataType.simpleString()
     n = train.count()
     if n == 0:
-        qtype = queries.schema[qid].dataType.simpleString()
         return spark.createDataFrame([], f"{qid} {qtype}, {tid} bigint, distance double, rank int")
     p = max(1, min(MAX_PIVOTS, math.ceil(n / CELL_TARGET)))
     pivot_rows = (train.orderBy(F.xxhash64(F.col("_tid")), F.col("_tid")).limit(p)
@@ -69,36 +120,49 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
 
     cells = train.withColumn("_pd", dist_udf(F.col("_tv")))
     cells = cells.select("_tid", "_tv", _argmin(F.col("_pd")).alias("_cell"),
-                         F.array_min("_pd").alias("_r")).persist()
-    radius = {r["_cell"]: float(r["_rad"]) for r in
-              cells.groupBy("_cell").agg(F.max("_r").alias("_rad")).collect()}
-    radii = F.array(*[F.lit(radius.get(c, -math.inf)) for c in range(p)])
+                         F.array_min("_pd").alias("_r"))
+    in_cell = Window.partitionBy("_cell").orderBy("_tid")
+    cells = cells.withColumn("_blk", F.floor((F.row_number().over(in_cell) - 1)
+                                             / F.lit(BLOCK_ROWS)).cast("int")).persist()
+    stats = {r["_cell"]: (float(r["_rad"]), int(r["_nblk"])) for r in cells.groupBy("_cell").agg(
+        F.max("_r").alias("_rad"), (F.max("_blk") + 1).alias("_nblk")).collect()}
+    radii = F.array(*[F.lit(stats[c][0] if c in stats else -math.inf) for c in range(p)])
+    blocks = F.array(*[F.lit(stats[c][1] if c in stats else 0) for c in range(p)])
 
     q = queries.select(F.col(qid).alias("_qid"), F.col(vec).cast("array<double>").alias("_qv"))
     q = q.withColumn("_qd", dist_udf(F.col("_qv"))).withColumn("_home", _argmin(F.col("_qd")))
     q = q.persist()
-
-    def candidates(left: DataFrame, cell_col: str) -> DataFrame:
-        joined = left.join(cells.select("_cell", "_tid", "_tv"),
-                           F.col(cell_col) == F.col("_cell"))
-        if exclude_self:
-            joined = joined.where(F.col("_qid") != F.col("_tid"))
-        return joined.withColumn("_d", euclidean_distance(F.col("_qv"), F.col("_tv")))
-
-    order = Window.partitionBy("_qid").orderBy("_d", "_tid")
-    home = candidates(q.select("_qid", "_qv", "_home"), "_home")
-    bound = home.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == k)
-    bound = bound.select("_qid", F.col("_d").alias("_bound"))
-
+    chunks = max(1, math.ceil(q.count() / BLOCK_ROWS))
+    pair_schema = _PAIR_SCHEMA.format(qtype=qtype)
+
+    def nearest(visits: DataFrame, cell_col: str, keep: int) -> DataFrame:
+        """Per query, the ``keep`` nearest training rows within its visited cells."""
+        per_block = visits.select("*", F.explode(F.sequence(
+            F.lit(0), F.get(blocks, F.col(cell_col)) - 1)).alias("_blk"))
+        per_block = per_block.withColumnRenamed(cell_col, "_cell")
+        per_block = per_block.withColumn("_qc", F.pmod(F.xxhash64("_qid"), F.lit(chunks)))
+        tiles = cells.select("_cell", "_blk", "_tid", "_tv")
+        if chunks > 1:
+            tiles = tiles.withColumn("_qc", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                                 F.lit(chunks - 1).cast("bigint"))))
+        else:
+            tiles = tiles.withColumn("_qc", F.lit(0).cast("bigint"))
+        keys = ["_cell", "_blk", "_qc"]
+        scored = per_block.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInPandas(
+            _score_blocks(keep, exclude_self), pair_schema)
+        order = Window.partitionBy("_qid").orderBy("_d", "_tid")
+        return scored.withColumn("_rank", F.row_number().over(order)).where(
+            F.col("_rank") <= keep)
+
+    home = nearest(q.select("_qid", "_qv", "_home"), "_home", k)
+    bound = home.where(F.col("_rank") == k).select("_qid", F.col("_d").alias("_bound"))
     visit = q.join(bound, "_qid", "left").withColumn(
         "_bound", F.coalesce(F.col("_bound"), F.lit(math.inf)))
     reach = F.filter(F.sequence(F.lit(0), F.lit(p - 1)), lambda c: (
         F.get(F.col("_qd"), c) - F.get(radii, c)
         <= F.col("_bound") + F.lit(_SLACK) * (F.lit(1.0) + F.get(F.col("_qd"), c))))
     visit = visit.select("_qid", "_qv", "_bound", F.explode(reach).alias("_visit"))
-    near = candidates(visit, "_visit").where(
-        F.col("_d") <= F.col("_bound") + F.lit(_SLACK) * (F.lit(1.0) + F.col("_bound")))
-    top = near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+    top = nearest(visit, "_visit", k)
     return top.select(F.col("_qid").alias(qid), F.col("_tid").alias(tid),
                       F.col("_d").alias("distance"), F.col("_rank").cast("int").alias("rank"))
 
