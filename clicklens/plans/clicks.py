@@ -365,3 +365,22 @@ def approx_click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
     return out.select("hit_id", F.col("target").alias("actual"),
                       F.coalesce("predicted", "_fallback").alias("predicted"),
                       F.coalesce("share", F.lit(0.0)).alias("share"))
+
+
+def density_signature_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per car-choice signature (rows) and DBSCAN cluster (one column per cluster).
+
+    Cells without hits are null. The cluster numbers are read first (one small
+    aggregate) so the pivot does not have to discover them.
+    """
+    labels = density_labels(spark, root).select(
+        join_values(list(CAR_FEATURES), "_").alias("signature"), "cluster").persist()
+    ids = sorted(r[0] for r in labels.select("cluster").distinct().collect())
+    pivoted = labels.groupBy("signature").pivot("cluster", ids).count()
+    return pivoted.select("signature", *[F.col(str(i)).alias(f"cluster_{i}") for i in ids])
+
+
+def density_pivot_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the total hits of every DBSCAN cluster column of the pivot."""
+    pivoted = density_signature_pivot(spark, root)
+    return pivoted.agg(*[F.sum(c).alias(c) for c in pivoted.columns if c != "signature"])

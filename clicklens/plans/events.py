@@ -92,6 +92,12 @@ def feed_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
         F.col("reason").isNotNull())
 
 
+def feed_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed lines per reason, for monitoring the feed's quality."""
+    return feed_rejected_lines(spark, root).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
 def feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Feed lines as all-string rows named by each file's header."""
     return scan_delimited(load(spark, root, "feed_lines"))
@@ -309,3 +315,6 @@ SELECT event_name AS event_369, event_outcome AS event_370,
        count(*) AS hits
 FROM firsts GROUP BY ALL
 """
+
+FEED_REJECTION_COUNTS_SQL = "WITH r AS (" + FEED_REJECTED_LINES_SQL.strip().replace(
+    "WITH hd AS", "WITH hd AS", 1) + ") SELECT reason, count(*) AS lines FROM r GROUP BY reason"

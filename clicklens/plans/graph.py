@@ -31,6 +31,12 @@ def vertex_friend_counts(spark: SparkSession, root: str) -> DataFrame:
     return friend_counts(parse_edges(load(spark, root, "edge_lines")))
 
 
+def ordered_friend_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Friend counts numbered in the order the report writes them: by vertex as a string."""
+    counts = vertex_friend_counts(spark, root)
+    return add_row_number(counts, ["vertex"], "position").select("position", "vertex", "friends")
+
+
 def directed_edges(spark: SparkSession, root: str) -> DataFrame:
     """Both directions of every valid edge line."""
     edges = parse_edges(load(spark, root, "edge_lines"))
@@ -71,3 +77,7 @@ WHERE NOT ({_VALID})
 NUMBERED_EDGE_LINES_SQL = """
 SELECT line_no, line, row_number() OVER (ORDER BY line_no) - 1 AS row_num FROM edge_lines
 """
+
+ORDERED_FRIEND_COUNTS_SQL = "WITH c AS (" + VERTEX_FRIEND_COUNTS_SQL.strip() + """)
+SELECT row_number() OVER (ORDER BY vertex) - 1 AS position, vertex, friends FROM c
+"""
