@@ -97,6 +97,24 @@ def month_first_day(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
-def trailing_months_cutoff(as_of: str, months: int) -> Column:
+def months_before(as_of: str, months: int) -> str:
+    """'yyyy-MM-dd' of ``as_of`` minus ``months`` calendar months, a missing day clamped to
+    the month's end (2017-08-31 minus 6 months is 2017-02-28)."""
+    import calendar
+    import datetime as _dt
+
+    day = _dt.date.fromisoformat(as_of)
+    year, month0 = divmod(day.year * 12 + day.month - 1 - months, 12)
+    last = calendar.monthrange(year, month0 + 1)[1]
+    return _dt.date(year, month0 + 1, min(day.day, last)).isoformat()
+
+
+def midnight_of(date_text: str, data_type) -> Column:
+    """UTC midnight of a date as a literal of ``data_type`` (timestamp, timestamp_ntz or
+    date), so that comparisons with a column of that type reach the scan as pushed filters."""
+    return F.lit(date_text).cast(data_type)
+
+
+def trailing_months_cutoff(as_of: str, months: int, data_type="timestamp") -> Column:
     """Midnight of ``as_of`` minus ``months`` calendar months (a missing day is clamped)."""
-    return F.to_timestamp(F.add_months(F.to_date(F.lit(as_of)), -months))
+    return midnight_of(months_before(as_of, months), data_type)

@@ -19,7 +19,7 @@ from clicklens.operators.relational import add_row_number
 
 #: Fixed partition count of the weighted-vector table handed to k-means; a fixed hash
 #: layout plus a sort makes the fit independent of the input's partitioning.
-FIT_PARTITIONS = 16
+FIT_PARTITIONS = 8
 
 
 def weighted_vectors(df: DataFrame, cols: Sequence[str], weight_col: str = "weight") -> DataFrame:

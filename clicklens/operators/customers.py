@@ -30,7 +30,8 @@ def filter_trailing_months(orders: DataFrame, as_of: str, months: int,
 
     There is no upper bound (later and future dates stay); null dates drop out.
     """
-    return orders.where(F.col(date_col) >= trailing_months_cutoff(as_of, months))
+    dtype = orders.schema[date_col].dataType
+    return orders.where(F.col(date_col) >= trailing_months_cutoff(as_of, months, dtype))
 
 
 def customer_monthly(orders: DataFrame, as_of: str, months: int, exclude: Iterable[int],

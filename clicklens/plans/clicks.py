@@ -8,6 +8,8 @@ final labelling touches every hit, as a broadcast-sized join or a literal expres
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +32,8 @@ from clicklens.session import scratch_path
 
 KMEANS_K, KMEANS_SEED = 10, 1
 ELBOW_KS, ELBOW_SAMPLE, ELBOW_SEED = tuple(range(2, 20)), 0.1, 42
+#: Independent k-means fits of the elbow sweep submitted to the cluster at once.
+ELBOW_PARALLEL_FITS = 6
 DBSCAN_EPS, DBSCAN_MIN_SAMPLES = 0.12, 50
 SPLIT_TEST_SHARE, SPLIT_SEED = 0.2, 100
 #: Session and time columns of the clustering spec, plus the row key.
@@ -140,9 +144,12 @@ def click_elbow(spark: SparkSession, root: str) -> DataFrame:
     sample = coded.where(hash_fraction(F.col("hit_id"), ELBOW_SEED) < F.lit(ELBOW_SAMPLE))
     weighted_sample = weighted_vectors(sample, CODE_COLS).persist()
     weighted_all = weighted_vectors(coded, CODE_COLS).persist()
-    centers = {k: [[float(x) for x in c] for c in
-                   fit_weighted_kmeans(weighted_sample, CODE_COLS, k, ELBOW_SEED).clusterCenters()]
-               for k in ELBOW_KS}
+    def fit(k: int) -> list[list[float]]:
+        model = fit_weighted_kmeans(weighted_sample, CODE_COLS, k, ELBOW_SEED)
+        return [[float(x) for x in c] for c in model.clusterCenters()]
+
+    with ThreadPoolExecutor(max_workers=ELBOW_PARALLEL_FITS) as pool:
+        centers = dict(zip(ELBOW_KS, pool.map(fit, ELBOW_KS)))
     vec = F.array(*[F.col(c).cast("double") for c in CODE_COLS])
     costs = kmeans_costs(weighted_all, vec, centers)
     for df in (coded, weighted_sample, weighted_all):

@@ -20,6 +20,8 @@ from clicklens.sources.daily_logs import (
 )
 
 SPLIT_START, SPLIT_END = "2017-01-01", "2018-01-01"
+#: Writer tasks per output partition, so one very busy day is written in parallel.
+WRITE_SPREAD = 8
 
 
 def device_split(lines: DataFrame, start: str = SPLIT_START, end: str = SPLIT_END,
@@ -38,10 +40,11 @@ def write_device_split(lines: DataFrame, out: str, start: str = SPLIT_START,
     the days written are replaced.
     """
     picked = select_daily_files(lines, start, end)
+    salt = F.pmod(F.xxhash64("log_file", "line_no"), F.lit(WRITE_SPREAD))
     rows = picked.select(log_prefix("log_file").alias("prefix"),
                          classify_device().alias("device"), "day",
-                         tsv_line_to_csv("line").alias("value"))
-    (rows.repartition("prefix", "device", "day")
+                         tsv_line_to_csv("line").alias("value"), salt.alias("_spread"))
+    (rows.repartition("prefix", "device", "day", "_spread").drop("_spread")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("prefix", "device", "day").text(out))
 

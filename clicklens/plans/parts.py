@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.functions.dates import midnight_of, months_before
 from clicklens.operators.reports import hierarchy_rollup
 from clicklens.plans.common import load
 
@@ -32,8 +33,8 @@ def part_quantity_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def item_totals(lineitem: DataFrame, part: DataFrame, as_of: str, months: int) -> DataFrame:
     """Line items and quantity per brand and part name shipped in the months before ``as_of``."""
-    lo = F.to_timestamp(F.add_months(F.to_date(F.lit(as_of)), -months))
-    hi = F.to_timestamp(F.to_date(F.lit(as_of)))
+    dtype = lineitem.schema["l_shipdate"].dataType
+    lo, hi = midnight_of(months_before(as_of, months), dtype), midnight_of(as_of, dtype)
     kept = lineitem.where((F.col("l_shipdate") >= lo) & (F.col("l_shipdate") < hi))
     joined = _with_parts(_per_part(kept.select("l_partkey", "l_quantity")), part)
     return joined.groupBy("p_brand", "p_name").agg(
