@@ -365,12 +365,12 @@ def approx_click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
     pairs = cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= KNN_K)
     votes = majority_vote(pairs, items.select(F.col("hit_id").alias("tid"),
                                               F.col("target").alias("label")), KNN_K)
-    fallback = items.groupBy("target").agg(F.count(F.lit(1)).alias("n")).orderBy(
-        F.desc("n"), "target").limit(1).select(F.col("target").alias("_fallback"))
-    out = test.join(votes, test["vkey"] == votes["qid"], "left").join(F.broadcast(fallback),
-                                                                       how="left")
+    top = items.groupBy("target").agg(F.count(F.lit(1)).alias("n")).orderBy(
+        F.desc("n"), "target").first()
+    fallback = F.lit(top["target"] if top else None).cast("string")
+    out = test.join(votes, test["vkey"] == votes["qid"], "left")
     return out.select("hit_id", F.col("target").alias("actual"),
-                      F.coalesce("predicted", "_fallback").alias("predicted"),
+                      F.coalesce("predicted", fallback).alias("predicted"),
                       F.coalesce("share", F.lit(0.0)).alias("share"))
 
 

@@ -92,6 +92,20 @@ def feed_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
         F.col("reason").isNotNull())
 
 
+def run_feed_quarantine(lines: DataFrame, out: str) -> DataFrame:
+    """Write every rejected feed line to the quarantine table ``out``; return counts per
+    reason, read back from the written table."""
+    parsed = parse_delimited(lines)
+    time_pos = F.array_position(F.col("header"), F.lit("23"))
+    epoch = parse_epoch(F.get(F.col("fields"), (time_pos - 1).cast("int")))
+    reason = F.coalesce(F.col("status"), F.when(epoch.isNull(), F.lit("bad_time")))
+    rejected = parsed.select("feed_file", "line_no", reason.alias("reason"), "line").where(
+        F.col("reason").isNotNull())
+    rejected.write.mode("overwrite").parquet(out)
+    written = lines.sparkSession.read.parquet(out)
+    return written.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def feed_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rejected feed lines per reason, for monitoring the feed's quality."""
     return feed_rejected_lines(spark, root).groupBy("reason").agg(
@@ -117,6 +131,11 @@ def feed_shard_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Click table
 
+def write_distinct_hits(hits: DataFrame, out: str) -> None:
+    """Write the click table with repeated deliveries removed (one row per hit id)."""
+    hits.dropDuplicates(["hit_id"]).write.mode("overwrite").parquet(out)
+
+
 def hits_distinct(spark: SparkSession, root: str) -> DataFrame:
     """The click table with one row per hit id, values untouched."""
     return distinct_hits(spark, root)
