@@ -120,14 +120,16 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
 
     cells = train.withColumn("_pd", dist_udf(F.col("_tv")))
     cells = cells.select("_tid", "_tv", _argmin(F.col("_pd")).alias("_cell"),
-                         F.array_min("_pd").alias("_r"))
-    in_cell = Window.partitionBy("_cell").orderBy("_tid")
-    cells = cells.withColumn("_blk", F.floor((F.row_number().over(in_cell) - 1)
-                                             / F.lit(BLOCK_ROWS)).cast("int")).persist()
-    stats = {r["_cell"]: (float(r["_rad"]), int(r["_nblk"])) for r in cells.groupBy("_cell").agg(
-        F.max("_r").alias("_rad"), (F.max("_blk") + 1).alias("_nblk")).collect()}
+                         F.array_min("_pd").alias("_r")).persist()
+    stats = {r["_cell"]: (float(r["_rad"]), max(1, math.ceil(r["_n"] / BLOCK_ROWS)))
+             for r in cells.groupBy("_cell").agg(F.max("_r").alias("_rad"),
+                                                 F.count(F.lit(1)).alias("_n")).collect()}
     radii = F.array(*[F.lit(stats[c][0] if c in stats else -math.inf) for c in range(p)])
     blocks = F.array(*[F.lit(stats[c][1] if c in stats else 0) for c in range(p)])
+    # Rows of a cell are spread over its blocks by a hash of their id, so a crowded cell is
+    # split without sorting it in one task.
+    cells = cells.withColumn("_blk", F.pmod(F.xxhash64("_tid"), F.get(blocks, F.col("_cell")))
+                             .cast("int"))
 
     q = queries.select(F.col(qid).alias("_qid"), F.col(vec).cast("array<double>").alias("_qv"))
     q = q.withColumn("_qd", dist_udf(F.col("_qv"))).withColumn("_home", _argmin(F.col("_qd")))
