@@ -10,13 +10,16 @@ current result back as a batch DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.functions.dates import bucket_label, epoch_to_ts
+from clicklens.functions.dates import bucket_label
 from clicklens.functions.text import tsv_line_to_csv
 from clicklens.operators.events import serie_name, with_epoch
 from clicklens.operators.relational import filter_epoch_range, filter_values
@@ -89,6 +92,35 @@ def device_split_result(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Event counts with late data
 
+def _month_start_epoch(epoch: int) -> int:
+    day = dt.datetime.fromtimestamp(int(epoch), dt.timezone.utc)
+    return int(dt.datetime(day.year, day.month, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
+def _earliest_per_combination(events: Sequence[str]):
+    """State function: keep a combination's earliest epoch and emit month count deltas.
+
+    Called once per combination present in a micro-batch. When the batch holds an earlier
+    hit than the state (or the combination is new), it emits +1 for the new month and -1
+    for the month the combination leaves.
+    """
+    n_events = len(events)
+
+    def update(key, batches, state):
+        earliest = min(int(pdf["epoch"].min()) for pdf in batches)
+        old = state.get[0] if state.exists else None
+        if old is not None and earliest >= old:
+            return
+        state.update((earliest,))
+        pair = list(key[-n_events:])
+        rows = [pair + [_month_start_epoch(earliest), 1]]
+        if old is not None:
+            rows.append(pair + [_month_start_epoch(old), -1])
+        yield pd.DataFrame(rows, columns=[*events, "month_epoch", "delta"])
+
+    return update
+
+
 def start_event_count_stream(hits: DataFrame, out: str, checkpoint: str,
                              filters: Mapping[str, Sequence[str]] | None = None,
                              start: str | None = "2016-01-01", end: str | None = "2017-05-05",
@@ -97,46 +129,32 @@ def start_event_count_stream(hits: DataFrame, out: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Monthly unique-session event counts that follow late hits.
 
-    The earliest time of every session-and-event combination is streaming state kept for
-    all time (no watermark, so late hits are never dropped). Each micro-batch receives the
-    combinations it touched; the sink looks up their previous earliest time in the change
-    log of earlier batches, writes the changed earliest times, and writes count deltas
-    (+1 for the new month, -1 for the month a combination leaves). Both outputs are keyed
-    by batch id, so a replayed batch overwrites its own output.
+    The earliest time of every session-and-event combination is kept as per-key state for
+    all time (no watermark, so late hits are never dropped). A micro-batch touches only the
+    combinations it contains: each one whose earliest hit moves emits count deltas (+1 for
+    its new month, -1 for the month it leaves). The sink sums the deltas of the batch per
+    event pair and month and writes them keyed by batch id, so a replayed batch overwrites
+    its own output and nothing is counted twice; the cost of a batch does not grow with
+    the history.
     """
     if filters is None:
         filters = {"event_name": ["Registration"], "event_outcome": ["Failed", "Request Success"]}
     keys = list(session) + list(events)
     timed = with_epoch(hits.select(*keys, "hit_time"), "hit_time")
     kept = filter_epoch_range(filter_values(timed, filters), "epoch", start, end)
-    firsts = kept.groupBy(*keys).agg(F.min("epoch").alias("epoch"))
-    log_path, delta_path = f"{out.rstrip('/')}/firsts", f"{out.rstrip('/')}/deltas"
+    out_schema = ", ".join([f"{e} string" for e in events] + ["month_epoch bigint",
+                                                              "delta int"])
+    deltas = kept.select(*keys, "epoch").groupBy(*keys).applyInPandasWithState(
+        _earliest_per_combination(events), out_schema, "epoch bigint", "append",
+        "NoTimeout")
+    delta_path = f"{out.rstrip('/')}/deltas"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*keys, "epoch").persist()
-        earlier = _read_batches(spark, log_path, below=batch_id)
-        if earlier is not None:
-            old = (earlier.join(changed.select(*keys), keys, "left_semi")
-                   .groupBy(*keys).agg(F.min("epoch").alias("old_epoch")))
-            joined = changed.join(old, keys, "left")
-        else:
-            joined = changed.withColumn("old_epoch", F.lit(None).cast("bigint"))
-        joined = joined.where(F.col("old_epoch").isNull() | (F.col("epoch") < F.col("old_epoch")))
-        def month(c: str):
-            return F.date_trunc("month", epoch_to_ts(F.col(c)))
-
-        plus = joined.select(*events, month("epoch").alias("month_start"),
-                             F.lit(1).alias("delta"))
-        minus = joined.where(F.col("old_epoch").isNotNull()).select(
-            *events, month("old_epoch").alias("month_start"), F.lit(-1).alias("delta"))
-        deltas = plus.unionByName(minus).groupBy(*events, "month_start").agg(
-            F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-        _write_batch(deltas, delta_path, batch_id)
-        _write_batch(joined.select(*keys, "epoch"), log_path, batch_id)
-        changed.unpersist()
-
-    return _writer(firsts, checkpoint, available_now).outputMode("update").foreachBatch(
+        summed = batch.groupBy(*events, F.timestamp_seconds("month_epoch").alias(
+            "month_start")).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+        _write_batch(summed, delta_path, batch_id)
+
+    return _writer(deltas, checkpoint, available_now).outputMode("append").foreachBatch(
         merge).start()
 
 

@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import re
 
 import duckdb
 import numpy as np
