@@ -278,3 +278,49 @@ SELECT DISTINCT command_id, strftime(timezone('UTC', com_deliverdate), '%Y/%m')
        CAST(date_trunc('month', timezone('UTC', com_deliverdate)) AS DATE) AS month_start
 FROM delivered_commands WHERE com_deliverdate IS NOT NULL
 """
+
+
+def _fixed_start_segments_sql(rounds: int = 20, k: int = SEGMENTS) -> str:
+    """DuckDB SQL of the fixed-start Lloyd segmentation, one CTE per round."""
+    nearest = " ".join(
+        f"WHEN d{i} <= least({', '.join(f'd{j}' for j in range(k))}) THEN {i}"
+        for i in range(k))
+    parts = [_MONTHLY.rstrip() + """
+, pts AS (SELECT cust_id, frequency AS f, weight AS w FROM prof WHERE weight IS NOT NULL),
+dp AS (SELECT DISTINCT f, w FROM pts),
+ranked AS (SELECT f, w, row_number() OVER (ORDER BY w, f) - 1 AS pos, count(*) OVER () AS n
+           FROM dp),
+c0 AS (SELECT g, f, w FROM ranked, range(""" + str(k) + """) t(g)
+       WHERE pos = floor(g * (n - 1) / """ + str(k - 1) + """))"""]
+    for r in range(1, rounds + 2):
+        dists = ", ".join(
+            f"(SELECT sqrt((p.f - c.f) ^ 2 + (p.w - c.w) ^ 2) FROM c{r - 1} c WHERE c.g = {i})"
+            f" AS d{i}" for i in range(k))
+        parts.append(f"""a{r} AS (SELECT cust_id, f, w, CASE {nearest} END AS g
+        FROM (SELECT p.*, {dists} FROM pts p))""")
+        if r <= rounds:
+            parts.append(f"""c{r} AS (SELECT c.g, coalesce(m.f, c.f) AS f, coalesce(m.w, c.w) AS w
+        FROM c{r - 1} c LEFT JOIN (SELECT g, avg(f) AS f, avg(w) AS w FROM a{r} GROUP BY g) m
+        USING (g))""")
+    last = rounds + 1
+    parts.append(f"""seg AS (SELECT a.cust_id, CAST(a.g AS INTEGER) AS cluster_group,
+        c.f AS frequency_centroid, c.w AS weight_centroid
+        FROM a{last} a JOIN c{rounds} c USING (g))""")
+    return ",\n".join(parts) + "\n"
+
+
+_SEGMENTS = _fixed_start_segments_sql()
+
+REPRODUCIBLE_SEGMENTS_SQL = _SEGMENTS + "SELECT * FROM seg"
+
+WATCHED_PER_SEGMENT_SQL = _SEGMENTS + """
+SELECT cluster_group, count(DISTINCT cust_id) AS watched FROM seg
+WHERE cust_id IN (SELECT cust_id FROM watch_customers) GROUP BY cluster_group
+"""
+
+SEGMENT_CLUSTER_IDS_SQL = _SEGMENTS + """
+, run AS (SELECT cluster_group, min(id) AS cluster_id FROM segment_clusters
+          WHERE time_stamp = (SELECT max(time_stamp) FROM segment_clusters) AND algorithm_id = 1
+          GROUP BY cluster_group)
+SELECT cust_id, cluster_group, cluster_id FROM seg JOIN run USING (cluster_group)
+"""
