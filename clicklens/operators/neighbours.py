@@ -90,6 +90,74 @@ def _score_blocks(k: int, exclude_self: bool):
     return score
 
 
+class _PivotCells:
+    """Training rows assigned to the cell of their nearest pivot, split into hash blocks."""
+
+    def __init__(self, train: DataFrame, tid: str, vec: str):
+        train = train.select(F.col(tid).alias("_tid"),
+                             F.col(vec).cast("array<double>").alias("_tv"))
+        train = train.where(F.col("_tv").isNotNull())
+        self.n = train.count()
+        if self.n == 0:
+            return
+        p = max(1, min(MAX_PIVOTS, math.ceil(self.n / CELL_TARGET)))
+        pivot_rows = (train.orderBy(F.xxhash64(F.col("_tid")), F.col("_tid")).limit(p)
+                      .select("_tv").collect())
+        pivots = np.array([r[0] for r in pivot_rows], dtype=np.float64)
+        self.p = len(pivots)
+        self.dist_udf = _pivot_distances(pivots)
+        cells = train.withColumn("_pd", self.dist_udf(F.col("_tv")))
+        cells = cells.select("_tid", "_tv", _argmin(F.col("_pd")).alias("_cell"),
+                             F.array_min("_pd").alias("_r")).persist()
+        stats = {r["_cell"]: (float(r["_rad"]), max(1, math.ceil(r["_n"] / BLOCK_ROWS)))
+                 for r in cells.groupBy("_cell").agg(F.max("_r").alias("_rad"),
+                                                     F.count(F.lit(1)).alias("_n")).collect()}
+        self.radii = F.array(*[F.lit(stats[c][0] if c in stats else -math.inf)
+                               for c in range(self.p)])
+        self.blocks = F.array(*[F.lit(stats[c][1] if c in stats else 0) for c in range(self.p)])
+        # Rows of a cell are spread over its blocks by a hash of their id, so a crowded cell
+        # is split without sorting it in one task.
+        self.cells = cells.withColumn(
+            "_blk", F.pmod(F.xxhash64("_tid"), F.get(self.blocks, F.col("_cell"))).cast("int"))
+
+    def queries(self, queries: DataFrame, qid: str, vec: str) -> DataFrame:
+        q = queries.where(F.col(vec).isNotNull()).select(
+            F.col(qid).alias("_qid"), F.col(vec).cast("array<double>").alias("_qv"))
+        q = q.withColumn("_qd", self.dist_udf(F.col("_qv"))).withColumn(
+            "_home", _argmin(F.col("_qd"))).persist()
+        self.chunks = max(1, math.ceil(q.count() / BLOCK_ROWS))
+        return q
+
+    def nearest(self, visits: DataFrame, cell_col: str, keep: int, exclude_self: bool,
+                qtype: str) -> DataFrame:
+        """Per query, the ``keep`` nearest training rows within its visited cells."""
+        per_block = visits.select("*", F.explode(F.sequence(
+            F.lit(0), F.get(self.blocks, F.col(cell_col)) - 1)).alias("_blk"))
+        per_block = per_block.withColumnRenamed(cell_col, "_cell")
+        per_block = per_block.withColumn("_qc", F.pmod(F.xxhash64("_qid"), F.lit(self.chunks)))
+        tiles = self.cells.select("_cell", "_blk", "_tid", "_tv")
+        if self.chunks > 1:
+            tiles = tiles.withColumn("_qc", F.explode(F.sequence(
+                F.lit(0).cast("bigint"), F.lit(self.chunks - 1).cast("bigint"))))
+        else:
+            tiles = tiles.withColumn("_qc", F.lit(0).cast("bigint"))
+        keys = ["_cell", "_blk", "_qc"]
+        scored = per_block.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInPandas(
+            _score_blocks(keep, exclude_self), _PAIR_SCHEMA.format(qtype=qtype))
+        order = Window.partitionBy("_qid").orderBy("_d", "_tid")
+        return scored.withColumn("_rank", F.row_number().over(order)).where(
+            F.col("_rank") <= keep)
+
+
+def _empty_pairs(spark, qid: str, qtype: str, tid: str) -> DataFrame:
+    return spark.createDataFrame([], f"{qid} {qtype}, {tid} bigint, distance double, rank int")
+
+
+def _named(top: DataFrame, qid: str, tid: str) -> DataFrame:
+    return top.select(F.col("_qid").alias(qid), F.col("_tid").alias(tid),
+                      F.col("_d").alias("distance"), F.col("_rank").cast("int").alias("rank"))
+
+
 def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool = False,
               qid: str = "qid", tid: str = "tid", vec: str = "vec") -> DataFrame:
     """The k nearest training rows of every query: ``qid, tid, distance, rank`` (1..k).
@@ -103,70 +171,42 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
     :data:`BLOCK_ROWS` training rows and about as many queries, so no group grows with the
     data; each group keeps only k candidates per query before the final per-query top-k.
     """
-    spark = train.sparkSession
-    train = train.select(F.col(tid).alias("_tid"), F.col(vec).cast("array<double>").alias("_tv"))
-    train = train.where(F.col("_tv").isNotNull())
-    queries = queries.where(F.col(vec).isNotNull())
     qtype = queries.schema[qid].dataType.simpleString()
-    n = train.count()
-    if n == 0:
-        return spark.createDataFrame([], f"{qid} {qtype}, {tid} bigint, distance double, rank int")
-    p = max(1, min(MAX_PIVOTS, math.ceil(n / CELL_TARGET)))
-    pivot_rows = (train.orderBy(F.xxhash64(F.col("_tid")), F.col("_tid")).limit(p)
-                  .select("_tv").collect())
-    pivots = np.array([r[0] for r in pivot_rows], dtype=np.float64)
-    p = len(pivots)
-    dist_udf = _pivot_distances(pivots)
-
-    cells = train.withColumn("_pd", dist_udf(F.col("_tv")))
-    cells = cells.select("_tid", "_tv", _argmin(F.col("_pd")).alias("_cell"),
-                         F.array_min("_pd").alias("_r")).persist()
-    stats = {r["_cell"]: (float(r["_rad"]), max(1, math.ceil(r["_n"] / BLOCK_ROWS)))
-             for r in cells.groupBy("_cell").agg(F.max("_r").alias("_rad"),
-                                                 F.count(F.lit(1)).alias("_n")).collect()}
-    radii = F.array(*[F.lit(stats[c][0] if c in stats else -math.inf) for c in range(p)])
-    blocks = F.array(*[F.lit(stats[c][1] if c in stats else 0) for c in range(p)])
-    # Rows of a cell are spread over its blocks by a hash of their id, so a crowded cell is
-    # split without sorting it in one task.
-    cells = cells.withColumn("_blk", F.pmod(F.xxhash64("_tid"), F.get(blocks, F.col("_cell")))
-                             .cast("int"))
-
-    q = queries.select(F.col(qid).alias("_qid"), F.col(vec).cast("array<double>").alias("_qv"))
-    q = q.withColumn("_qd", dist_udf(F.col("_qv"))).withColumn("_home", _argmin(F.col("_qd")))
-    q = q.persist()
-    chunks = max(1, math.ceil(q.count() / BLOCK_ROWS))
-    pair_schema = _PAIR_SCHEMA.format(qtype=qtype)
-
-    def nearest(visits: DataFrame, cell_col: str, keep: int) -> DataFrame:
-        """Per query, the ``keep`` nearest training rows within its visited cells."""
-        per_block = visits.select("*", F.explode(F.sequence(
-            F.lit(0), F.get(blocks, F.col(cell_col)) - 1)).alias("_blk"))
-        per_block = per_block.withColumnRenamed(cell_col, "_cell")
-        per_block = per_block.withColumn("_qc", F.pmod(F.xxhash64("_qid"), F.lit(chunks)))
-        tiles = cells.select("_cell", "_blk", "_tid", "_tv")
-        if chunks > 1:
-            tiles = tiles.withColumn("_qc", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                                 F.lit(chunks - 1).cast("bigint"))))
-        else:
-            tiles = tiles.withColumn("_qc", F.lit(0).cast("bigint"))
-        keys = ["_cell", "_blk", "_qc"]
-        scored = per_block.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInPandas(
-            _score_blocks(keep, exclude_self), pair_schema)
-        order = Window.partitionBy("_qid").orderBy("_d", "_tid")
-        return scored.withColumn("_rank", F.row_number().over(order)).where(
-            F.col("_rank") <= keep)
-
-    home = nearest(q.select("_qid", "_qv", "_home"), "_home", k)
+    cells = _PivotCells(train, tid, vec)
+    if cells.n == 0:
+        return _empty_pairs(train.sparkSession, qid, qtype, tid)
+    q = cells.queries(queries, qid, vec)
+    home = cells.nearest(q.select("_qid", "_qv", "_home"), "_home", k, exclude_self, qtype)
     bound = home.where(F.col("_rank") == k).select("_qid", F.col("_d").alias("_bound"))
     visit = q.join(bound, "_qid", "left").withColumn(
         "_bound", F.coalesce(F.col("_bound"), F.lit(math.inf)))
-    reach = F.filter(F.sequence(F.lit(0), F.lit(p - 1)), lambda c: (
-        F.get(F.col("_qd"), c) - F.get(radii, c)
+    reach = F.filter(F.sequence(F.lit(0), F.lit(cells.p - 1)), lambda c: (
+        F.get(F.col("_qd"), c) - F.get(cells.radii, c)
         <= F.col("_bound") + F.lit(_SLACK) * (F.lit(1.0) + F.get(F.col("_qd"), c))))
     visit = visit.select("_qid", "_qv", "_bound", F.explode(reach).alias("_visit"))
-    top = nearest(visit, "_visit", k)
-    return top.select(F.col("_qid").alias(qid), F.col("_tid").alias(tid),
-                      F.col("_d").alias("distance"), F.col("_rank").cast("int").alias("rank"))
+    return _named(cells.nearest(visit, "_visit", k, exclude_self, qtype), qid, tid)
+
+
+def approx_knn_pairs(queries: DataFrame, train: DataFrame, k: int, probes: int = 3,
+                     exclude_self: bool = False, qid: str = "qid", tid: str = "tid",
+                     vec: str = "vec") -> DataFrame:
+    """Approximate k nearest training rows: search only each query's ``probes`` nearest cells.
+
+    This is the inverted-file scheme of vector search: the same pivot cells as
+    :func:`knn_pairs`, but without the exactness pass, so the work per query is bounded by
+    ``probes`` cells. Neighbours lying in other cells can be missed.
+    """
+    qtype = queries.schema[qid].dataType.simpleString()
+    cells = _PivotCells(train, tid, vec)
+    if cells.n == 0:
+        return _empty_pairs(train.sparkSession, qid, qtype, tid)
+    q = cells.queries(queries, qid, vec)
+    ranked = F.transform(F.array_sort(F.transform(
+        F.sequence(F.lit(0), F.lit(cells.p - 1)),
+        lambda c: F.struct(F.get(F.col("_qd"), c).alias("d"), c.alias("c")))),
+        lambda s: s["c"])
+    visit = q.select("_qid", "_qv", F.explode(F.slice(ranked, 1, probes)).alias("_visit"))
+    return _named(cells.nearest(visit, "_visit", k, exclude_self, qtype), qid, tid)
 
 
 def majority_vote(pairs: DataFrame, labels: DataFrame, k: int, qid: str = "qid",

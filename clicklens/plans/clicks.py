@@ -24,7 +24,7 @@ from clicklens.operators.features import (
     code_vector, feature_columns, fit_value_indexer, hash_fraction, index_col, is_test_row,
     value_codes,
 )
-from clicklens.operators.neighbours import knn_pairs, majority_vote
+from clicklens.operators.neighbours import approx_knn_pairs, knn_pairs, majority_vote
 from clicklens.operators.relational import zip_by_position
 from clicklens.operators.reports import signature_shares
 from clicklens.plans.common import CAR_FEATURES, distinct_hits, load
@@ -295,7 +295,8 @@ FROM (SELECT column_name, column_index FROM duckdb_columns()
 KNN_K = 10
 KNN_TARGET = "trim_level"
 KNN_PREDICTORS = ("body_type", "body_colour", "model_line", "engine")
-APPROX_RADIUS, APPROX_BUCKET, APPROX_TABLES = 3.0, 2.0, 3
+#: Pivot cells each test vector searches in the approximate trim prediction.
+APPROX_PROBES = 2
 
 
 def _knn_sides(spark: SparkSession, root: str):
@@ -342,27 +343,17 @@ def click_trim_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Trim prediction from approximate neighbours found by random-projection LSH.
+    """Trim prediction from approximate neighbours: each test vector searches only its
+    ``APPROX_PROBES`` nearest pivot cells instead of every cell the exact bound allows.
 
-    Distinct test and training predictor vectors are joined on shared hash buckets within
-    ``APPROX_RADIUS``; each test vector votes over the 10 nearest training hits among those
-    candidates. A test vector without candidates takes the most frequent training trim.
-    Cost grows with bucket collisions instead of the exact search's pruned cells.
+    For hit volumes where the exact vote is too costly; the work per query is bounded by the
+    probed cells. A test vector whose probed cells hold no training hit takes the most
+    frequent training trim.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
     test, items = _knn_sides(spark, root)
-    qv = test.select("vkey", "vec").distinct().withColumn("v", array_to_vector("vec"))
-    tv = items.select("vkey", "vec").distinct().withColumn("v", array_to_vector("vec"))
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=APPROX_BUCKET,
-                                      numHashTables=APPROX_TABLES, seed=SPLIT_SEED).fit(tv)
-    near = lsh.approxSimilarityJoin(qv, tv, APPROX_RADIUS, distCol="d").select(
-        F.col("datasetA.vkey").alias("qid"), F.col("datasetB.vkey").alias("tkey"), "d")
-    cand = near.join(items.select(F.col("vkey").alias("tkey"), F.col("hit_id").alias("tid")),
-                     "tkey")
-    order = Window.partitionBy("qid").orderBy("d", "tid")
-    pairs = cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= KNN_K)
+    queries = test.select(F.col("vkey").alias("qid"), "vec").distinct()
+    pairs = approx_knn_pairs(queries, items.select(F.col("hit_id").alias("tid"), "vec"),
+                             KNN_K, probes=APPROX_PROBES)
     votes = majority_vote(pairs, items.select(F.col("hit_id").alias("tid"),
                                               F.col("target").alias("label")), KNN_K)
     top = items.groupBy("target").agg(F.count(F.lit(1)).alias("n")).orderBy(
@@ -372,8 +363,6 @@ def approx_click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
     return out.select("hit_id", F.col("target").alias("actual"),
                       F.coalesce("predicted", fallback).alias("predicted"),
                       F.coalesce("share", F.lit(0.0)).alias("share"))
-
-
 def density_signature_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Hits per car-choice signature (rows) and DBSCAN cluster (one column per cluster).
 

@@ -232,3 +232,17 @@ def test_signatures_keep_empty_parts(spark):
     hits = {r["hit_id"]: r for r in spark.read.parquet(f"{root}/hits.parquet").collect()}
     for r in sigs:
         assert r["signature"] == "_".join(hits[r["hit_id"]][f] for f in CAR_FEATURES)
+
+
+def test_approximate_trim_votes_track_the_exact_ones(spark):
+    root = data_root("sf0.01")
+    exact = {r["hit_id"]: r for r in clicks.click_trim_predictions(spark, root).collect()}
+    approx = {r["hit_id"]: r for r in clicks.approx_click_trim_predictions(spark, root).collect()}
+    assert exact.keys() == approx.keys()
+    same = sum(exact[h]["predicted"] == approx[h]["predicted"] for h in exact) / len(exact)
+
+    def acc(rows):
+        return sum(r["predicted"] == r["actual"] for r in rows.values()) / len(rows)
+
+    assert same >= 0.8
+    assert abs(acc(exact) - acc(approx)) <= 0.05
