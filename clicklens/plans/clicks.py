@@ -131,8 +131,20 @@ def saved_model_clusters(spark: SparkSession, root: str) -> DataFrame:
     indexer, coded = _coded(spark, root)
     path = save_click_model(click_kmeans_pipeline(indexer, fit_click_kmeans(coded)),
                             scratch_path(spark, "models"))
-    model = PipelineModel.load(path)
     hits = distinct_hits(spark, root).select("hit_id", *CAR_FEATURES)
+    return score_with_saved_model(path, hits)
+
+
+def score_with_saved_model(path: str, hits: DataFrame, keep_unseen: bool = False) -> DataFrame:
+    """Assign hits to the clusters of a saved click k-means pipeline: ``hit_id, cluster``.
+
+    The saved value codes are reused; a value the model never saw fails the job unless
+    ``keep_unseen`` gives such values one extra code of their own. Ties between equally
+    near centres go to the lower cluster number.
+    """
+    model = PipelineModel.load(path)
+    indexer = model.stages[0]
+    indexer.setHandleInvalid("keep" if keep_unseen else "error")
     return model.transform(hits).select("hit_id", F.col("prediction").cast("int")
                                         .alias("cluster"))
 
