@@ -7,6 +7,7 @@ the number of rows; k-means fits on it with MLlib's ``weightCol``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -118,7 +119,7 @@ def dbscan_neighbourhoods(points: DataFrame, coords: Sequence[str], eps: float,
     nodes = nodes.join(counted, nodes["node"] == counted["a"], "left").select(
         "node", "min_id", "weight", *coords,
         F.coalesce(F.col("neighbours"), F.col("weight")).cast("bigint").alias("neighbours"))
-    edges = close.where(F.col("a") != F.col("b")).select("a", "b")
+    edges = close.where(F.col("a") != F.col("b")).select("a", "b").persist()
     return nodes, edges
 
 
@@ -133,9 +134,15 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
     Alternates min-label propagation along edges with pointer jumping (a label's own label),
     which converges in a number of rounds that grows with the logarithm of the component
-    diameter. Lineage is cut with a checkpoint every round. Raises if not converged.
+    diameter. Lineage is cut with a reliable checkpoint every round; since labels never
+    increase, a round that leaves the label sum unchanged has changed nothing. Raises if
+    not converged.
     """
+    def label_sum(df: DataFrame):
+        return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    total = label_sum(labels)
     for _ in range(max_rounds):
         via_edges = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("label").alias("nl")).withColumnRenamed("a", "node")
@@ -146,12 +153,11 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
                          "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label")))
             .alias("label"))
-        jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
-        if changed == 0:
+        labels = jump.checkpoint()
+        new_total = label_sum(labels)
+        if new_total == total:
             return labels
+        total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -166,12 +172,23 @@ def dbscan(points: DataFrame, coords: Sequence[str], eps: float, min_samples: in
     """
     nodes, edges = dbscan_neighbourhoods(points, coords, eps, id_col)
     nodes = nodes.withColumn("is_core", F.col("neighbours") >= F.lit(min_samples)).persist()
-    core = nodes.where("is_core").select("node")
-    core_edges = (edges.join(core.withColumnRenamed("node", "a"), "a")
-                  .join(core.withColumnRenamed("node", "b"), "b"))
-    comp = connected_min_labels(core, core_edges)
+    # Cores sharing a cell of side eps / sqrt(d) are within eps of each other, hence in one
+    # cluster; components are found on the graph of such cells (each named by its smallest
+    # core), which is far smaller than the graph of core pairs in dense regions.
+    side = eps / math.sqrt(len(coords))
+    cell = F.array(*[F.floor(F.col(c) / F.lit(side)).cast("bigint") for c in coords])
+    core = nodes.where("is_core").select("node", cell.alias("_cell"))
+    rep = core.groupBy("_cell").agg(F.min("node").alias("rep"))
+    core_rep = core.join(rep, "_cell").select("node", "rep").persist()
+    rep_edges = (edges.join(core_rep.withColumnRenamed("node", "a").withColumnRenamed("rep", "ra"),
+                            "a")
+                 .join(core_rep.withColumnRenamed("node", "b").withColumnRenamed("rep", "rb"), "b")
+                 .where(F.col("ra") != F.col("rb"))
+                 .select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct().persist())
+    comp = connected_min_labels(rep.select(F.col("rep").alias("node")), rep_edges)
     numbers = number_in_order(comp.select("label").distinct(), ["label"], "cluster")
-    core_cluster = comp.join(numbers, "label").select("node", "cluster")
+    core_cluster = (core_rep.join(comp.withColumnRenamed("node", "rep"), "rep")
+                    .join(numbers, "label").select("node", "cluster"))
     border = (edges.join(core_cluster.withColumnRenamed("node", "b"), "b")
               .groupBy("a").agg(F.min("cluster").alias("border_cluster"))
               .withColumnRenamed("a", "node"))
