@@ -96,7 +96,7 @@ class _PivotCells:
     def __init__(self, train: DataFrame, tid: str, vec: str):
         train = train.select(F.col(tid).alias("_tid"),
                              F.col(vec).cast("array<double>").alias("_tv"))
-        train = train.where(F.col("_tv").isNotNull())
+        train = train.where(F.col("_tv").isNotNull()).persist()
         self.n = train.count()
         if self.n == 0:
             return

@@ -32,6 +32,11 @@ def build_session(app_name: str = "clicklens", master: str | None = None,
     for key, value in JOB_SQL_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    # Streaming state (seen visitor ids, earliest hit per session and event) is kept for all
+    # time; RocksDB keeps it off the JVM heap. Set at start: a checkpoint keeps its provider.
+    builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                             "org.apache.spark.sql.execution.streaming.state."
+                             "RocksDBStateStoreProvider")
     builder = builder.config("spark.sql.execution.arrow.pyspark.enabled", "true")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
