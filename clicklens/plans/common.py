@@ -66,3 +66,13 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_hits(spark: SparkSession, root: str) -> DataFrame:
     """The click table with repeated deliveries removed: one row per ``hit_id``."""
     return dedup_by_key(load(spark, root, "hits"), ["hit_id"])
+
+
+def spec_on_hits(spec: EventSpec) -> dict:
+    """The event spec's columns and filters named by click-table columns instead of ids."""
+    by_id = {v: k for k, v in HIT_COLUMN_IDS.items()}
+    return {"session": tuple(by_id[c] for c in spec.session),
+            "events": tuple(by_id[c] for c in spec.events),
+            "time": by_id[spec.time],
+            "filters": {by_id[c]: list(v) for c, v in spec.filters.items()},
+            "start": spec.start, "end": spec.end}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.plans.common import load
+from clicklens.plans.common import EventSpec, load, spec_on_hits
 from clicklens.session import read_table_stream, scratch_path, use_job_settings
 from clicklens.streaming.incremental import (
     incremental_event_counts_result, run_incremental_event_counts,
@@ -45,8 +45,12 @@ def streamed_device_split(spark: SparkSession, root: str) -> DataFrame:
 def streamed_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly unique-session registration counts kept by a stream over the hits."""
     out, ckpt = _paths(spark, "event-count-stream")
-    run_to_end(start_event_count_stream(read_table_stream(spark, root, "hits"), out, ckpt))
-    return event_count_result(spark, out)
+    spec = spec_on_hits(EventSpec())
+    query = start_event_count_stream(
+        read_table_stream(spark, root, "hits"), out, ckpt, filters=spec["filters"],
+        start=spec["start"], end=spec["end"], session=spec["session"], events=spec["events"])
+    run_to_end(query)
+    return event_count_result(spark, out, spec["events"])
 
 
 def streamed_archive_lines(spark: SparkSession, root: str) -> DataFrame:
