@@ -19,6 +19,10 @@ JOB_SQL_CONF = {
 }
 
 
+#: Largest Arrow batch, in bytes, passed to Python functions on the executors.
+ARROW_BATCH_BYTES = 256 * 1024 * 1024
+
+
 def build_session(app_name: str = "clicklens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
@@ -38,6 +42,9 @@ def build_session(app_name: str = "clicklens", master: str | None = None,
                              "org.apache.spark.sql.execution.streaming.state."
                              "RocksDBStateStoreProvider")
     builder = builder.config("spark.sql.execution.arrow.pyspark.enabled", "true")
+    # Bound Arrow batches handed to Python by bytes too, so a batch of zip archives (binary
+    # cells) stays small however many archives fit the record limit.
+    builder = builder.config("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
