@@ -337,3 +337,17 @@ FROM firsts GROUP BY ALL
 
 FEED_REJECTION_COUNTS_SQL = "WITH r AS (" + FEED_REJECTED_LINES_SQL.strip().replace(
     "WITH hd AS", "WITH hd AS", 1) + ") SELECT reason, count(*) AS lines FROM r GROUP BY reason"
+
+HOURLY_REGISTRATION_SERIES_SQL = f"""
+WITH v AS (SELECT DISTINCT hit_id, event_name, event_outcome,
+                  make_timestamp(epoch * 1000000) AS ts
+           FROM ({_VALID_HITS}) x WHERE epoch IS NOT NULL AND event_name = 'Registration'),
+h AS (SELECT event_name, event_outcome, date_trunc('hour', ts) AS hour_start,
+             strftime(ts, '%Y-%m-%d %I%p') AS label, count(DISTINCT hit_id) AS hits
+      FROM v GROUP BY ALL)
+SELECT event_name AS event_369, event_outcome AS event_370,
+       event_name || ' ' || event_outcome AS serie,
+       list({{'label': label, 'hour_start': hour_start, 'hits': hits}} ORDER BY hour_start)
+         AS points
+FROM h GROUP BY event_name, event_outcome
+"""
