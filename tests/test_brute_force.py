@@ -246,3 +246,51 @@ def test_approximate_trim_votes_track_the_exact_ones(spark):
 
     assert same >= 0.8
     assert abs(acc(exact) - acc(approx)) <= 0.05
+
+
+def _python_zip_lines(content):
+    import io
+    import zipfile
+
+    if not content:
+        return []
+    try:
+        z = zipfile.ZipFile(io.BytesIO(bytes(content)))
+        if z.testzip() is not None:
+            return []
+    except Exception:
+        return []
+    out = []
+    for info in z.infolist():
+        if info.is_dir():
+            continue
+        text = z.read(info).decode("utf-8", errors="replace")
+        lines = text.split("\n")
+        if text.endswith("\n"):
+            lines.pop()
+        if text == "":
+            lines = []
+        out += [(info.filename, i + 1, line) for i, line in enumerate(lines)]
+    return out
+
+
+def test_zip_scan_and_ingest_equal_plain_python(spark):
+    from clicklens.plans import archives
+
+    root = data_root("sf0.01")
+    listing = {r["object_key"]: r["content"] for r in
+               spark.read.parquet(f"{root}/bucket_objects.parquet").collect()}
+    want = sorted((k, *line) for k, c in listing.items() for line in _python_zip_lines(c))
+    got = sorted(tuple(r) for r in archives.bucket_zip_lines(spark, root).collect())
+    assert got == want
+    keys = set(listing)
+    pending = {k for k in keys
+               if k.split("/", 1)[0] != "done" and "." in k and k.rsplit(".", 1)[1] == "zip"
+               and "feed" in k and "done/" + (k.split("/", 1)[1] if "/" in k else "") not in keys}
+
+    def csv(line):
+        return ",".join(f.replace("\\", "\\\\").replace(",", "\\,") for f in line.split("\t"))
+
+    want_ingest = sorted((k, m, n, line, csv(line)) for k, m, n, line in want if k in pending)
+    got_ingest = sorted(tuple(r) for r in archives.bucket_archive_lines(spark, root).collect())
+    assert got_ingest == want_ingest and len(want_ingest) > 0
