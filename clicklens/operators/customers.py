@@ -118,7 +118,7 @@ def lloyd_kmeans(points: DataFrame, cols: Sequence[str], centers: list[list[floa
 
     Each round assigns every point to its nearest centre (ties to the lower index) and moves
     each centre to its members' mean; an empty centre stays put. Only the k centres reach
-    the driver per round. The loop stops early once the centres no longer move, which
+    the driver per iteration. The loop stops early once the centres no longer move, which
     leaves the result unchanged because every later round would repeat the same step.
     """
     vec = F.array(*[F.col(c).cast("double") for c in cols])

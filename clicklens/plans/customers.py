@@ -1,6 +1,6 @@
 """Customer segmentation over delivered orders (``delivered_commands``).
 
-Parameters of the reference runs: trailing six months before 2017-12-31, fleet customers
+Default parameters: trailing six months before 2017-12-31, fleet customers
 1001-1003 excluded, four segments. A segmentation run appends four centroid rows (new ids,
 algorithm 1, one run stamp) and writes this run's memberships; a run counts as visible
 once its centroids exist, so memberships are written first and centroids last.
