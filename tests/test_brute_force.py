@@ -89,6 +89,7 @@ def test_dbscan_equals_brute_force(spark):
 
 
 def _small_hits(spark, n=600, seed=11):
+    """Made-up click hits for the test, with repeated deliveries and odd values."""
     rng = random.Random(seed)
     choices = {"body_type": ["suv", "SUV", "van", ""], "body_colour": ["red", "blue", "dark_blue"],
                "model_line": ["A", "B", "C", "Händler"], "engine": ["d", "p", "e"],

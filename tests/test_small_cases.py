@@ -75,6 +75,7 @@ def test_missing_header_id_is_an_error(spark):
 
 
 def test_feed_rejections_have_reasons(spark, tmp_path):
+    # Made-up feed lines: a blank line and a line with a bad time are appended on purpose.
     lines = lines_table(spark, {"event_count/partition0.csv": FEED + ["", "n/a,a,x,R,F,p,q,r,1,1,1"]})
     root = write_tables(str(tmp_path), feed_lines=lines)
     got = {r["line_no"]: r["reason"] for r in feed_rejected_lines(spark, root).collect()}
@@ -180,6 +181,7 @@ def _zip(members: dict[str, bytes], dirs=()) -> bytes:
 
 def test_zip_members_round_trip(spark):
     good = _zip({"a.tsv": b"1\tx\n2\ty\n", "sub/b.tsv": "3\tzä".encode()}, dirs=["sub"])
+    # Made up for the test: a valid archive with bytes overwritten, and plain non-zip bytes.
     corrupt = good[:20] + b"garbage" + good[27:]
     objects = spark.createDataFrame(
         [("ok.zip", bytearray(good)), ("empty.zip", bytearray(b"")), ("null.zip", None),
