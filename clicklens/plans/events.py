@@ -28,10 +28,15 @@ from clicklens.sources.delimited import (
 # ---------------------------------------------------------------------------------------
 # Feed parsing
 
+def event_record_ids(spec: EventSpec) -> list[str]:
+    """Feed column ids an event spec reads: time, session, events and filter columns."""
+    return list(dict.fromkeys([spec.time, *spec.session, *spec.events, *spec.filters.keys()]))
+
+
 def feed_records(lines: DataFrame, spec: EventSpec = EventSpec(),
                  file_col: str = "feed_file") -> DataFrame:
     """Coded rows of the feed with a valid time: file, line_no, the spec's columns, epoch."""
-    ids = list(dict.fromkeys([spec.time, *spec.session, *spec.events, *spec.filters.keys()]))
+    ids = event_record_ids(spec)
     coded = select_coded_columns(
         parse_delimited(lines, file_col=file_col).where(F.col("status").isNull()),
         ids, keep=(file_col, "line_no"))

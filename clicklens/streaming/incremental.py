@@ -7,6 +7,11 @@ version, handles only files not yet processed, writes version v+1 of every table
 commits last; a run stopped before its commit leaves an uncommitted version that the next
 run overwrites. Processing a batch again changes nothing, and any batching of the same
 files gives the same counts.
+
+Each run rewrites the whole ``firsts`` table, so its cost grows with the stored state. When
+the feed arrives as files in a folder, ``clicklens.streaming.jobs.
+start_feed_event_count_stream`` run with ``availableNow`` keeps the same state in the
+streaming state store instead, and a run costs only what its new files bring.
 """
 
 from __future__ import annotations

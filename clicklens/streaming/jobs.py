@@ -142,8 +142,39 @@ def start_event_count_stream(hits: DataFrame, out: str, checkpoint: str,
     keys = list(session) + list(events)
     timed = with_epoch(hits.select(*keys, "hit_time"), "hit_time")
     kept = filter_epoch_range(filter_values(timed, filters), "epoch", start, end)
-    out_schema = ", ".join([f"{e} string" for e in events] + ["month_epoch bigint",
-                                                              "delta int"])
+    return _start_earliest_counts(kept, keys, events, out, checkpoint, available_now)
+
+
+def start_feed_event_count_stream(files: DataFrame, out: str, checkpoint: str,
+                                  spec=None, available_now: bool = True) -> StreamingQuery:
+    """Event counts of feed files as they land in a folder, merged into stored state.
+
+    ``files`` is a whole-file text stream (``readStream.text(folder, wholetext=True)``).
+    The file source's log in the checkpoint records which files were processed, and the
+    earliest hit of each session-and-event combination is per-key state, so a run costs
+    what its new files bring, not what was stored before. Run it with ``available_now`` as
+    an incremental batch job, or continuously.
+    """
+    from clicklens.plans.common import EventSpec
+    from clicklens.plans.events import event_record_ids
+    from clicklens.sources.delimited import parse_whole_files, select_coded_columns
+
+    spec = spec or EventSpec()
+    parsed = parse_whole_files(files.select(F.col("_metadata.file_path").alias("path"),
+                                            "value"))
+    coded = select_coded_columns(parsed.where(F.col("status").isNull()),
+                                 event_record_ids(spec), keep=("feed_file", "line_no"))
+    timed = with_epoch(coded, spec.time)
+    kept = filter_epoch_range(filter_values(timed, spec.filters), "epoch", spec.start,
+                              spec.end, spec.include_end_day)
+    keys = list(spec.session) + list(spec.events)
+    return _start_earliest_counts(kept, keys, spec.events, out, checkpoint, available_now)
+
+
+def _start_earliest_counts(kept: DataFrame, keys: Sequence[str], events: Sequence[str],
+                           out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    out_schema = ", ".join([f"`{e}` string" for e in events] + ["month_epoch bigint",
+                                                                "delta int"])
     deltas = kept.select(*keys, "epoch").groupBy(*keys).applyInPandasWithState(
         _earliest_per_combination(events), out_schema, "epoch bigint", "append",
         "NoTimeout")

@@ -114,3 +114,26 @@ def test_incremental_counts_any_batching(spark, tmp_path):
         assert version == run_incremental_event_counts(spark, lines, path)
         assert_same(incremental_event_counts_result(spark, path), con,
                     events.FEED_EVENT_COUNTS_SQL)
+
+
+def test_feed_files_counted_incrementally_as_they_land(spark, tmp_path):
+    from clicklens.streaming.jobs import start_feed_event_count_stream
+
+    root = data_root("sf0.01")
+    rows = spark.read.parquet(f"{root}/feed_lines.parquet").collect()
+    files = {}
+    for r in sorted(rows, key=lambda r: (r["feed_file"], r["line_no"])):
+        files.setdefault(r["feed_file"], []).append(r["line"])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    names = sorted(files, reverse=True)
+    for start in range(0, len(names), 5):
+        for name in names[start:start + 5]:
+            (landing / name.replace("/", "_")).write_text("\n".join(files[name]) + "\n")
+        stream = spark.readStream.text(str(landing), wholetext=True)
+        run_to_end(start_feed_event_count_stream(stream, out, ckpt))
+    stream = spark.readStream.text(str(landing), wholetext=True)
+    run_to_end(start_feed_event_count_stream(stream, out, ckpt))
+    assert_same(event_count_result(spark, out, ("369", "370")), duck(root),
+                events.FEED_EVENT_COUNTS_SQL)
