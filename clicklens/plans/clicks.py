@@ -226,7 +226,7 @@ def write_cluster_report(report: DataFrame, out: str) -> None:
             F.concat(F.lit("Percent: "), c["percent"]).alias("key"), F.lit(1).alias("size"))
 
     report.select("name", "size", F.transform("children", child).alias("children")) \
-        .write.mode("overwrite").json(out)
+        .write.mode("errorifexists").json(out)
 
 
 def hits_zipped_with_clusters(spark: SparkSession, root: str) -> DataFrame:

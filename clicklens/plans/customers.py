@@ -196,7 +196,7 @@ def run_customer_segmentation(spark: SparkSession, orders: DataFrame, clusters_p
     run = stamp.strftime("%Y%m%dT%H%M%S")
     (members.select("cust_id", "cluster_id", round_half_up(F.col("frequency")).alias("frequency"),
                     round_half_up(F.col("amount")).alias("amount"))
-            .write.mode("overwrite").parquet(f"{members_path.rstrip('/')}/run={run}"))
+            .write.mode("errorifexists").parquet(f"{members_path.rstrip('/')}/run={run}"))
     rows = [(first_id + i, 1, i, round(c[0], 2), round(c[1], 2), stamp)
             for i, c in enumerate(centers)]
     centroid_rows = spark.createDataFrame(

@@ -65,7 +65,7 @@ def run_event_count_job(spark: SparkSession, lines: DataFrame, out: str, run_id:
         "serie",
         F.transform("points", lambda p: F.array(p["label"], p["hits"].cast("string")))
         .alias("data"))
-    record.write.mode("overwrite").json(f"{out.rstrip('/')}/event_counts-{run_id}")
+    record.write.mode("errorifexists").json(f"{out.rstrip('/')}/event_counts-{run_id}")
     return counts
 
 
@@ -106,7 +106,7 @@ def run_feed_quarantine(lines: DataFrame, out: str) -> DataFrame:
     reason = F.coalesce(F.col("status"), F.when(epoch.isNull(), F.lit("bad_time")))
     rejected = parsed.select("feed_file", "line_no", reason.alias("reason"), "line").where(
         F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").parquet(out)
+    rejected.write.mode("errorifexists").parquet(out)
     written = lines.sparkSession.read.parquet(out)
     return written.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
@@ -138,7 +138,7 @@ def feed_shard_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def write_distinct_hits(hits: DataFrame, out: str) -> None:
     """Write the click table with repeated deliveries removed (one row per hit id)."""
-    hits.dropDuplicates(["hit_id"]).write.mode("overwrite").parquet(out)
+    hits.dropDuplicates(["hit_id"]).write.mode("errorifexists").parquet(out)
 
 
 def hits_distinct(spark: SparkSession, root: str) -> DataFrame:

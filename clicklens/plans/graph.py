@@ -19,10 +19,10 @@ def run_friend_count_job(lines: DataFrame, out: str, on_error: str = "raise",
     them there first.
     """
     if on_error == "drop" and quarantine:
-        edge_line_errors(lines).write.mode("overwrite").parquet(quarantine)
+        edge_line_errors(lines).write.mode("errorifexists").parquet(quarantine)
     counts = friend_counts(parse_edges(lines, on_error=on_error))
     (counts.select(F.col("vertex").alias("key"), F.col("friends").cast("string").alias("value"))
-           .orderBy("key").write.mode("overwrite").json(out))
+           .orderBy("key").write.mode("errorifexists").json(out))
     return counts
 
 

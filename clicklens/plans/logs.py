@@ -88,7 +88,7 @@ def write_lines_as_csv(lines: DataFrame, out: str) -> None:
         F.regexp_replace(F.col("log_file"), r"\.[^.]*$", ".csv").alias("csv_file"),
         "line_no", tsv_line_to_csv("line").alias("value"))
     (rows.repartition("csv_file").sortWithinPartitions("csv_file", "line_no")
-         .drop("line_no").write.mode("overwrite").partitionBy("csv_file").text(out))
+         .drop("line_no").write.mode("errorifexists").partitionBy("csv_file").text(out))
 
 
 def log_visitor_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ def run_unique_visitor_job(spark: SparkSession, hits: DataFrame, out: str) -> in
     The ids are written once and counted from the written table, so the distinct step
     runs once and the count survives the loss of executors after the write.
     """
-    visitor_ids(hits).write.mode("overwrite").parquet(out)
+    visitor_ids(hits).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).count()
 
 
