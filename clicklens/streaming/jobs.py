@@ -157,10 +157,10 @@ def start_feed_event_count_stream(files: DataFrame, out: str, checkpoint: str,
     """
     from clicklens.plans.common import EventSpec
     from clicklens.plans.events import event_record_ids
-    from clicklens.sources.delimited import parse_whole_files, select_coded_columns
+    from clicklens.sources.delimited import file_path, parse_whole_files, select_coded_columns
 
     spec = spec or EventSpec()
-    parsed = parse_whole_files(files.select(F.col("_metadata.file_path").alias("path"),
+    parsed = parse_whole_files(files.select(file_path(F.col("_metadata.file_path")).alias("path"),
                                             "value"))
     coded = select_coded_columns(parsed.where(F.col("status").isNull()),
                                  event_record_ids(spec), keep=("feed_file", "line_no"))

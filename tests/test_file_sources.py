@@ -60,3 +60,13 @@ def test_listing_one_level_or_recursive(spark, tmp_path):
     deep = sorted(r[0] for r in list_under_prefix(rel, "raw/", recursive=True).collect())
     assert deep == ["raw/2017/c.zip", "raw/a.zip", "raw/b.txt"]
     assert list_under_prefix(rel, "nothing/").count() == 0
+
+
+def test_file_names_with_blanks_and_plus_are_decoded(spark, tmp_path):
+    name = "srv 1+x_2017-03-01.tsv"
+    _write(str(tmp_path / "logs dir" / name), "a\tb")
+    lines = read_text_lines(spark, str(tmp_path / "logs dir")).collect()
+    assert [os.path.basename(r["file"]) for r in lines] == [name]
+    rows = read_daily_files(spark, str(tmp_path / "logs dir"), "srv 1+x_", "2017-03-01",
+                            "2017-03-02").collect()
+    assert [(r["log_file"], r["line"]) for r in rows] == [(name, "a\tb")]
