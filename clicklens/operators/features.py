@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +35,20 @@ def value_codes(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_value_indexer(df: DataFrame, features: Sequence[str],
                       keep_unseen: bool = False) -> StringIndexerModel:
-    """Fit one multi-column frequency indexer (same codes as :func:`value_codes`).
+    """An indexer model holding exactly the codes of :func:`value_codes`.
 
-    With ``keep_unseen`` a value never seen in fitting gets its own extra code; otherwise
+    The code table is model-sized (one row per distinct value of each feature) and is
+    collected once to build the model, so scoring new rows reuses the same codes. With
+    ``keep_unseen`` a value never seen in fitting gets its own extra code; otherwise
     scoring such a value is an error.
     """
-    indexer = StringIndexer(inputCols=list(features),
-                            outputCols=[index_col(f) for f in features],
-                            stringOrderType="frequencyDesc",
-                            handleInvalid="keep" if keep_unseen else "error")
-    return indexer.fit(df)
+    labels: dict[str, list[tuple[float, str]]] = {f: [] for f in features}
+    for row in value_codes(df, features).select("feature", "value", "code").collect():
+        labels[row["feature"]].append((row["code"], row["value"]))
+    arrays = [[value for _, value in sorted(labels[f])] for f in features]
+    return StringIndexerModel.from_arrays_of_labels(
+        arrays, inputCols=list(features), outputCols=[index_col(f) for f in features],
+        handleInvalid="keep" if keep_unseen else "error")
 
 
 def code_vector(features: Sequence[str]) -> Column:

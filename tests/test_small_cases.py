@@ -272,3 +272,11 @@ def test_rollup_keeps_null_values_apart(spark):
     assert got == sorted([(0, None, None, 7.0), (1, "t", None, 3.0), (1, None, None, 4.0),
                           (2, "t", None, 1.0), (2, "t", "b", 2.0), (2, None, None, 4.0)],
                          key=key)
+
+
+def test_code_ties_follow_code_points_beyond_the_bmp(spark):
+    # U+FB01 sorts before U+1F600 by code point, after it in UTF-16 units.
+    df = spark.createDataFrame([("\U0001F600",), ("ﬁ",)], "f string")
+    model = fit_value_indexer(df, ["f"])
+    codes = {r["f"]: r["f_index"] for r in model.transform(df).collect()}
+    assert codes == {"ﬁ": 0.0, "\U0001F600": 1.0}
