@@ -13,3 +13,11 @@ The package is organised in layers:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions this package hands to Spark (zip expansion, neighbour scoring, stream state)
+# travel to the executors by value, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
