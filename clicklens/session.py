@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +61,8 @@ def use_job_settings(spark: SparkSession) -> None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, configuring it from ``spark.checkpoint.dir``.
 
-    On a cluster the folder must be shared storage named by ``spark.checkpoint.dir``;
-    only a local-mode session without that setting gets a fresh folder of its own.
+    Where ``spark.checkpoint.dir`` is unset, checkpoints go beside the session's tables,
+    under ``spark.sql.warehouse.dir``, which every executor can reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -73,10 +72,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for checkpoints on a cluster")
-        configured = tempfile.mkdtemp(prefix="clicklens-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
