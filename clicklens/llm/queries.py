@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.decontamination import benchmark_matches
 from clicklens.llm.packing import pack_sequences
+from clicklens.llm.simhash import near_duplicate_groups
 from clicklens.session import read_table
 
 
@@ -16,3 +18,20 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     pieces = pack_sequences(read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of ``documents``: 3-word shingles, at most 3 differing bits."""
+    return near_duplicate_groups(read_table(spark, root, "documents"), shingle_words=3,
+                                 max_bits=3)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each of ``documents`` inside 10-word passages of ``benchmark``, with the items."""
+    found = benchmark_matches(read_table(spark, root, "documents"),
+                              read_table(spark, root, "benchmark"), window=10)
+    names = F.array_sort(F.transform("item_ids", lambda x: x.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit",
+                        F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
