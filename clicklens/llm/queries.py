@@ -10,8 +10,27 @@ from pyspark.sql import functions as F
 from clicklens.llm.decontamination import benchmark_matches
 from clicklens.llm.packing import pack_sequences
 from clicklens.llm.simhash import near_duplicate_groups
+from clicklens.llm.toxicity import fit_toxicity_index, toxicity_scores
 from clicklens.session import read_table
 
+#: Documents scoring at least this much count as toxic.
+TOXIC_SCORE = 0.7
+
+
+def id_remainder(divisor: int) -> F.Column:
+    """The remainder that decides whether a document's labels are held out of learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of two thirds of the ids."""
+    docs = read_table(spark, root, "documents")
+    index = fit_toxicity_index(docs, read_table(spark, root, "labels").where(
+        id_remainder(3) != 1))
+    return toxicity_scores(docs, index).select(
+        "doc_id", F.coalesce(id_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
+
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where every token of ``documents`` lies in sequences of at most 2048 tokens."""
