@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.decontamination import benchmark_matches
 from clicklens.llm.packing import pack_sequences
+from clicklens.llm.personal_data import PATTERNS, find_personal_data
 from clicklens.llm.simhash import near_duplicate_groups
 from clicklens.llm.toxicity import fit_toxicity_index, toxicity_scores
 from clicklens.session import read_table
@@ -54,3 +55,19 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
                         F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and spans as ``kind:start:end``."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+
+    def written(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).eqNullSafe)).cast("bigint").alias(f"n_{kind}")
+              for kind in PATTERNS]
+    base = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))

@@ -45,16 +45,21 @@ def text_fingerprint(text: str, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and its 64-bit ``fingerprint`` (as a signed bigint), for every document."""
+    """The 64-bit ``fingerprint`` (as a signed bigint) of every row of ``docs``.
+
+    Beside it stand ``doc_id`` and ``text_hash``, which tells rows that share an id apart.
+    """
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((text_fingerprint(t.as_py(), shingle_words)
-                                  for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))],
-                                  ["doc_id", "fingerprint"])
+                                  for t in batch.column(2)), np.uint64, batch.num_rows)
+            yield pa.record_batch([batch.column(0), batch.column(1),
+                                   pa.array(prints.view(np.int64))],
+                                  ["doc_id", "text_hash", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(fingerprint, "doc_id bigint, fingerprint bigint")
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), text).mapInArrow(
+        fingerprint, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def segment_variants(max_bits: int) -> F.Column:
@@ -166,6 +171,21 @@ def close_fingerprint_links(prints: DataFrame, max_bits: int = 3,
             .sortWithinPartitions(*key).mapInArrow(link, "a bigint, b bigint"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of :func:`fingerprints` with the ``component`` each belongs to.
+
+    A component is named by the smallest fingerprint in it.
+    """
+    spark = docs.sparkSession
+    path = scratch_path(spark, "fingerprints")
+    fingerprints(docs, shingle_words).write.parquet(path)
+    marked = spark.read.parquet(path)
+    links = close_fingerprint_links(marked.select("fingerprint").distinct(), max_bits)
+    components = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    return marked.join(components, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
                           max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints differ by at most ``max_bits``, directly or in chains.
@@ -176,17 +196,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
     merged before fingerprints are compared. A null ``doc_id`` is grouped like any other and is
     never a group's id unless the whole group has none. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    fingerprints(docs, shingle_words).write.parquet(path)
-    marked = spark.read.parquet(path)
-    groups = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = close_fingerprint_links(groups.select("fingerprint"), max_bits)
-    components = connected_components(links, "a", "b")
-    merged = (groups.join(components, F.col("fingerprint") == F.col("node"), "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
-    smallest = merged.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = merged.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(labels, "fingerprint").select(
+    grouped = _grouped(docs, shingle_words, max_bits)
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of ``docs``, with all its columns, from each near-duplicate group.
+
+    The row of the smallest ``doc_id`` stays (see :func:`near_duplicate_groups`); a row without
+    an id stays only if its whole group has none.
+    """
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = _grouped(docs, shingle_words, max_bits).groupBy("component").agg(
+        F.min(first).alias("kept")).select(F.col("kept.doc_id").alias("_id"),
+                                           F.col("kept.text_hash").alias("_hash")).distinct()
+    own_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    marked = docs.withColumn("_own_hash", own_hash)
+    return marked.join(kept, marked["doc_id"].eqNullSafe(kept["_id"])
+                       & (marked["_own_hash"] == kept["_hash"]), "left_semi").dropDuplicates(
+        ["doc_id", "_own_hash"]).select(*docs.columns)

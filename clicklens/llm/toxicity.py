@@ -246,6 +246,21 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
     return beta
 
 
+def _judge(index: ExampleIndex, reader: WordReader,
+           texts: pa.Array) -> tuple[list[float], list[tuple[np.ndarray, np.ndarray]]]:
+    """The score of each text and its nearest examples with their cosines."""
+    hashes, first = reader.read(texts)
+    known = np.isin(hashes, index.terms)
+    scores, nearest = [], []
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        terms, counts = np.unique(hashes[a:b][known[a:b]], return_counts=True)
+        found = index.nearest(*index.vector(terms, counts)) if len(terms) else (
+            np.zeros(0, np.int64), np.zeros(0))
+        scores.append(index.probability(index.vote(*found)))
+        nearest.append(found)
+    return scores, nearest
+
+
 def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """Score every document: ``doc_id``, ``score`` (0 to 1) and ``evidence``.
 
@@ -259,17 +274,10 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(LETTERS_AND_DIGITS)
         for batch in batches:
-            hashes, first = reader.read(batch.column(1))
-            scores, evidence = [], []
-            keep = np.isin(hashes, index.terms)
-            for a, b in zip(first[:-1], first[1:], strict=True):
-                terms, counts = np.unique(hashes[a:b][keep[a:b]], return_counts=True)
-                best, cosines = index.nearest(*index.vector(terms, counts)) if len(terms) else (
-                    np.zeros(0, np.int64), np.zeros(0))
-                scores.append(index.probability(index.vote(best, cosines)))
-                evidence.append([{"doc_id": i, "cosine": c, "toxic": t} for i, c, t in zip(
-                    index.ids[best].tolist(), cosines.tolist(), index.labels[best].tolist(),
-                    strict=True)])
+            scores, nearest = _judge(index, reader, batch.column(1))
+            evidence = [[{"doc_id": i, "cosine": c, "toxic": t} for i, c, t in zip(
+                index.ids[best].tolist(), cosines.tolist(), index.labels[best].tolist(),
+                strict=True)] for best, cosines in nearest]
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()),
                                    pa.array(evidence, pa.list_(neighbour))],
                                   ["doc_id", "score", "evidence"])
@@ -277,3 +285,14 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
     return texts.mapInArrow(score, "doc_id bigint, score double, evidence "
                             "array<struct<doc_id:bigint,cosine:double,toxic:int>>")
+
+
+def reject_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score less than ``threshold``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = WordReader(LETTERS_AND_DIGITS)
+        for batch in batches:
+            scores, _ = _judge(index, reader, batch.column("text").fill_null(""))
+            yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
