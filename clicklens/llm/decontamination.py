@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.words import LETTERS_AND_DIGITS, WordReader
+from clicklens.llm.words import LETTERS_AND_DIGITS, WordReader, map_texts
 from clicklens.session import scratch_path
 
 #: Most UTF-8 bytes of benchmark text held in one automaton.
@@ -173,7 +173,7 @@ def _mark_block(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
                  *(pa.array(c, t) for c, t in zip(zip(*state, strict=True), types, strict=True))],
                 [*columns, "_hit", "_items", "_n_words", "_n_hit"])
 
-    return docs.mapInArrow(mark, docs.schema)
+    return map_texts(docs, mark, docs.schema)
 
 
 def _mark(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -246,4 +246,4 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int
 
     marked = _mark(docs, benchmark, window, block_bytes).where(
         F.col("_n_hit") <= F.lit(max_coverage) * F.col("_n_words"))
-    return marked.select(*columns, "_hit").mapInArrow(cut, docs.schema)
+    return map_texts(marked.select(*columns, "_hit"), cut, docs.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from collections.abc import Iterator
 
@@ -13,6 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.llm.words import map_texts
+
 #: How the byte-pair vocabulary splits text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
                  r"""\s+(?!\S)|\s+""")
@@ -29,17 +32,22 @@ def byte_bpe_encoder(tokenizer_dir: str, name: str = "byte_bpe_50k"):
     JSON form, so only such texts go through it.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(os.path.join(tokenizer_dir, f"{name}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     plain = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                               special_tokens={})
-    full = Tokenizer.from_file(os.path.join(tokenizer_dir, f"{name}.json"))
-    special = [t.content for t in full.get_added_tokens_decoder().values()]
+    json_form = os.path.join(tokenizer_dir, f"{name}.json")
+    with open(json_form, encoding="utf-8") as file:
+        special = [token["content"] for token in json.load(file)["added_tokens"]]
+    full = None
 
     def encode(text: str) -> np.ndarray:
+        nonlocal full
         if any(s in text for s in special):
+            from tokenizers import Tokenizer
+
+            full = full or Tokenizer.from_file(json_form)
             return np.array(full.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.asarray(plain.encode_to_numpy(text, disallowed_special=()), np.uint32)
 
@@ -227,4 +235,4 @@ def pack_sequences(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, en
             yield to_batch(rows)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(pack, PIECE_SCHEMA)
+    return map_texts(texts, pack, PIECE_SCHEMA)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.words import FOLD_ASCII
+from clicklens.llm.words import FOLD_ASCII, map_texts
 from clicklens.operators.components import connected_components
 from clicklens.session import scratch_path
 
@@ -58,8 +58,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
                                   ["doc_id", "text_hash", "fingerprint"])
 
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), text).mapInArrow(
-        fingerprint, "doc_id bigint, text_hash bigint, fingerprint bigint")
+    return map_texts(docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), text),
+                     fingerprint, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def segment_variants(max_bits: int) -> F.Column:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.words import LETTERS_AND_DIGITS, WordReader
+from clicklens.llm.words import LETTERS_AND_DIGITS, WordReader, map_texts
 
 #: Examples whose largest term weights are kept together.
 BLOCK = 64
@@ -117,7 +117,7 @@ def _term_counts(docs: DataFrame, *columns: str) -> DataFrame:
 
     kept = docs.select(*columns, F.coalesce("text", F.lit("")).alias("text"))
     fields = ", ".join(f"{n} {t}" for n, t in kept.drop("text").dtypes)
-    return kept.mapInArrow(count, f"{fields}, terms binary, counts binary")
+    return map_texts(kept, count, f"{fields}, terms binary, counts binary")
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -135,7 +135,7 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.n
         yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)],
                               ["place", "n"])
 
-    rows = (docs.select(F.coalesce("text", F.lit(""))).mapInArrow(count, "place bigint, n bigint")
+    rows = (map_texts(docs.select(F.coalesce("text", F.lit(""))), count, "place bigint, n bigint")
             .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
     total = np.zeros(len(vocabulary) + 1, np.int64)
     total[rows["place"]] = rows["n"]
@@ -283,8 +283,8 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
                                   ["doc_id", "score", "evidence"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(score, "doc_id bigint, score double, evidence "
-                            "array<struct<doc_id:bigint,cosine:double,toxic:int>>")
+    return map_texts(texts, score, "doc_id bigint, score double, evidence "
+                     "array<struct<doc_id:bigint,cosine:double,toxic:int>>")
 
 
 def reject_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7) -> DataFrame:
@@ -295,4 +295,4 @@ def reject_toxic(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7) -
             scores, _ = _judge(index, reader, batch.column("text").fill_null(""))
             yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Byte table that puts A-Z in lower case and leaves every other byte, and so every other
 #: character of UTF-8, as it is.
@@ -15,6 +16,18 @@ NOT_BLANK = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 #: Bytes of words made of a-z, 0-9 and every character beyond ASCII.
 LETTERS_AND_DIGITS = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 
+#: Most bytes of text that Python functions on the executors are handed at once.
+BATCH_BYTES = 4 << 20
+
+
+def map_texts(docs: DataFrame, function, schema) -> DataFrame:
+    """``docs.mapInArrow`` with batches bounded by bytes, as texts differ much in length."""
+    conf = docs.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4096")
+    return docs.mapInArrow(function, schema)
+
+
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 19
 _BYTE_CODES = np.random.default_rng(2024).integers(1, 1 << 63, 256, np.uint64)[
