@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.decontamination import benchmark_matches
+from clicklens.llm.language_model import bigram_scores, fit_bigram_model
 from clicklens.llm.packing import pack_sequences
 from clicklens.llm.personal_data import PATTERNS, find_personal_data
 from clicklens.llm.simhash import near_duplicate_groups
@@ -23,6 +24,16 @@ def id_remainder(divisor: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Bigram scores of every document, learnt from the texts of four fifths of the ids."""
+    docs = read_table(spark, root, "documents")
+    model = fit_bigram_model(docs.where(id_remainder(5) != 1))
+    return bigram_scores(docs, model).select(
+        "doc_id", F.coalesce(id_remainder(5) == 1, F.lit(False)).alias("held_out"), "n_tokens",
+        "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score",
+        "score", "perplexity")
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of two thirds of the ids."""
     docs = read_table(spark, root, "documents")
