@@ -11,6 +11,7 @@ from clicklens.llm.decontamination import benchmark_matches
 from clicklens.llm.language_model import bigram_scores, fit_bigram_model
 from clicklens.llm.packing import pack_sequences
 from clicklens.llm.personal_data import PATTERNS, find_personal_data
+from clicklens.llm.quality import fit_quality_model, quality_scores
 from clicklens.llm.simhash import near_duplicate_groups
 from clicklens.llm.toxicity import fit_toxicity_index, toxicity_scores
 from clicklens.session import read_table
@@ -18,6 +19,9 @@ from clicklens.session import read_table
 #: Documents scoring at least this much count as toxic.
 TOXIC_SCORE = 0.7
 
+#: Documents scoring at least this much count as good.
+GOOD_SCORE = 0.3
+
 
 def id_remainder(divisor: int) -> F.Column:
     """The remainder that decides whether a document's labels are held out of learning."""
@@ -44,6 +48,16 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
 
 
+def good_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of four fifths of the ids."""
+    docs = read_table(spark, root, "documents")
+    model = fit_quality_model(docs, read_table(spark, root, "labels").where(
+        id_remainder(5) != 0))
+    return quality_scores(docs, model).select(
+        "doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where every token of ``documents`` lies in sequences of at most 2048 tokens."""
     pieces = pack_sequences(read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
