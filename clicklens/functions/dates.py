@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 #: Bucket kinds understood by :func:`bucket_label`; any other kind means ``month``.
 GRAINS = ("month", "week", "day", "weekday", "hour", "hourday")
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+#: Epoch seconds of the first and last second of the years 1 to 9999.
+_FIRST_EPOCH, _LAST_EPOCH = -62_135_596_800, 253_402_300_799
 
 
 def parse_epoch(text: Column | str) -> Column:
     """Epoch seconds from text, or null unless the text (blanks trimmed) is an integer.
 
     Accepts an optional sign and decimal digits only; ``""``, ``"n/a"`` and ``"1.0"`` give
-    null, as does a number too large for a 64-bit integer.
+    null, as does a number beyond the years 1 to 9999, such as a time in microseconds.
     """
     trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
-    return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
+    epoch = F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
+    return F.when(epoch.between(_FIRST_EPOCH, _LAST_EPOCH), epoch)
 
 
 def epoch_to_ts(epoch: Column) -> Column:
@@ -75,8 +79,12 @@ def bucket_start(ts: Column, grain: str) -> Column:
 
 
 def date_text_to_epoch(date_text: Column) -> Column:
-    """Epoch seconds of UTC midnight of a 'yyyy-MM-dd' date (month is the month field)."""
-    return F.unix_date(F.to_date(date_text, "yyyy-MM-dd")).cast("bigint") * F.lit(86400)
+    """Epoch seconds of UTC midnight of a 'yyyy-MM-dd' date (month is the month field).
+
+    Text that is no such date gives null.
+    """
+    day = F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd")).cast("date")
+    return F.unix_date(day).cast("bigint") * F.lit(86400)
 
 
 def utc_midnight_epoch(date_text: str) -> int:

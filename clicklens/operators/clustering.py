@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.numeric import min_squared_distance
+from clicklens.operators.components import connected_components
 from clicklens.operators.relational import add_row_number
 
 #: Fixed partition count of the weighted-vector table handed to k-means; a fixed hash
@@ -129,38 +130,6 @@ def _offsets(dims: int) -> list[tuple[int, ...]]:
     return [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    Alternates min-label propagation along edges with pointer jumping (a label's own label),
-    which converges in a number of rounds that grows with the logarithm of the component
-    diameter. Lineage is cut with a reliable checkpoint every round; since labels never
-    increase, a round that leaves the label sum unchanged has changed nothing. Raises if
-    not converged.
-    """
-    def label_sum(df: DataFrame):
-        return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    total = label_sum(labels)
-    for _ in range(max_rounds):
-        via_edges = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nl")).withColumnRenamed("a", "node")
-        step = labels.join(via_edges, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label")))
-            .alias("label"))
-        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                         "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label")))
-            .alias("label"))
-        labels = jump.checkpoint()
-        new_total = label_sum(labels)
-        if new_total == total:
-            return labels
-        total = new_total
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def dbscan(points: DataFrame, coords: Sequence[str], eps: float, min_samples: int,
            id_col: str = "id") -> DataFrame:
     """DBSCAN labels and roles: ``id, neighbours, role, cluster`` per input row.
@@ -185,7 +154,9 @@ def dbscan(points: DataFrame, coords: Sequence[str], eps: float, min_samples: in
                  .join(core_rep.withColumnRenamed("node", "b").withColumnRenamed("rep", "rb"), "b")
                  .where(F.col("ra") != F.col("rb"))
                  .select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct().persist())
-    comp = connected_min_labels(rep.select(F.col("rep").alias("node")), rep_edges)
+    linked = connected_components(rep_edges, "a", "b")
+    comp = rep.select(F.col("rep").alias("node")).join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label"))
     numbers = number_in_order(comp.select("label").distinct(), ["label"], "cluster")
     core_cluster = (core_rep.join(comp.withColumnRenamed("node", "rep"), "rep")
                     .join(numbers, "label").select("node", "cluster"))

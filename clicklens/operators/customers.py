@@ -38,8 +38,9 @@ def customer_monthly(orders: DataFrame, as_of: str, months: int, exclude: Iterab
                      cust_col: str = "cust_id", date_col: str = "com_deliverdate",
                      bill_col: str = "billing_command") -> DataFrame:
     """``cust_id, tmonth, freq, amount, weight`` per customer and month with orders."""
-    kept = filter_trailing_months(distinct_orders(orders), as_of, months, date_col)
-    kept = exclude_ids(kept, cust_col, exclude)
+    # Repeated orders are identical, so filters come first and reach the scan.
+    kept = filter_trailing_months(orders, as_of, months, date_col)
+    kept = distinct_orders(exclude_ids(kept, cust_col, exclude))
     monthly = kept.groupBy(F.col(cust_col).alias("cust_id"),
                            month_key(F.col(date_col)).alias("tmonth")).agg(
         F.count(F.lit(1)).alias("freq"), F.sum(bill_col).alias("weight"))
@@ -58,7 +59,7 @@ def customer_profile(monthly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("months"),
         F.avg("freq").cast("double").alias("frequency"),
         F.avg(exact_amount).cast("double").alias("amount"),
-        F.avg("weight").cast("double").alias("weight"))
+        F.avg(F.col("weight").cast("decimal(32,12)")).cast("double").alias("weight"))
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float | None]]:

@@ -67,6 +67,8 @@ def earliest_per_key(df: DataFrame, key_cols: Sequence[str], order_cols: Sequenc
     shuffle and a hot key costs one row per task, not its whole group.
     """
     fields = list(order_cols) + [c for c in keep_cols if c not in order_cols]
+    if len(fields) == 1:  # a plain minimum is aggregated by hashing, a struct's by sorting
+        return df.groupBy(*key_cols).agg(F.min(fields[0]).alias(fields[0]))
     best = F.min(F.struct(*[F.col(c) for c in fields])).alias("_best")
     out = df.groupBy(*key_cols).agg(best)
     return out.select(*key_cols, *[F.col(f"_best.{c}").alias(c) for c in fields])

@@ -68,6 +68,15 @@ def distinct_hits(spark: SparkSession, root: str) -> DataFrame:
     return dedup_by_key(load(spark, root, "hits"), ["hit_id"])
 
 
+def distinct_hit_values(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Some columns of the click table, ``hit_id`` among them, once per hit.
+
+    Repeated deliveries are identical, so comparing the columns used is enough. That hashes
+    instead of sorting, and lets filters on them reach the scan.
+    """
+    return load(spark, root, "hits").select(*columns).distinct()
+
+
 def spec_on_hits(spec: EventSpec) -> dict:
     """The event spec's columns and filters named by click-table columns instead of ids."""
     by_id = {v: k for k, v in HIT_COLUMN_IDS.items()}

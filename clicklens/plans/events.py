@@ -19,7 +19,7 @@ from clicklens.operators.events import (
 )
 from clicklens.operators.relational import filter_epoch_range, filter_values
 from clicklens.plans.common import (
-    EVENT_COLUMNS, SESSION_COLUMNS, EventSpec, distinct_hits, load,
+    EVENT_COLUMNS, SESSION_COLUMNS, EventSpec, distinct_hit_values, distinct_hits, load,
 )
 from clicklens.sources.delimited import (
     FEED_COLUMN_IDS, parse_delimited, scan_delimited, select_coded_columns, union_shards,
@@ -163,15 +163,15 @@ def hits_in_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 def hit_time_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each hit's time labelled with all six calendar bucket kinds."""
-    hits = with_epoch(distinct_hits(spark, root).select("hit_id", "hit_time"), "hit_time")
+    hits = with_epoch(distinct_hit_values(spark, root, "hit_id", "hit_time"), "hit_time")
     ts = epoch_to_ts(F.col("epoch"))
     return hits.select("hit_id", "epoch", *[bucket_label(ts, g).alias(g) for g in GRAINS])
 
 
 def weekly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hits per event name, outcome and %W-style week label."""
-    hits = with_epoch(distinct_hits(spark, root).select(
-        "hit_id", "hit_time", *EVENT_COLUMNS), "hit_time")
+    hits = with_epoch(distinct_hit_values(
+        spark, root, "hit_id", "hit_time", *EVENT_COLUMNS), "hit_time")
     counts = count_events(hits, EVENT_COLUMNS, SESSION_COLUMNS, grain="week", unique=False)
     return counts.select(F.col("event_name").alias("event_369"),
                          F.col("event_outcome").alias("event_370"), "label", "hits")
@@ -179,8 +179,8 @@ def weekly_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_registration_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly registration counts nested per event pair, in time order."""
-    hits = with_epoch(distinct_hits(spark, root).select(
-        "hit_id", "hit_time", *EVENT_COLUMNS), "hit_time")
+    hits = with_epoch(distinct_hit_values(
+        spark, root, "hit_id", "hit_time", *EVENT_COLUMNS), "hit_time")
     hits = filter_values(hits, {"event_name": ["Registration"]})
     counts = count_events(hits, EVENT_COLUMNS, SESSION_COLUMNS, grain="hour", unique=False)
     series = event_series(counts, EVENT_COLUMNS)

@@ -89,14 +89,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int = 256) -> DataFrame:
     """Read the Parquet table ``name`` under ``root`` as a file stream.
 
-    Files named ``<name>.parquet`` in ``root`` are picked up as they land; each file is
-    processed once per checkpoint.
+    The table may be one file ``<name>.parquet`` or a folder of that name with any number of
+    part files. Files are picked up as they land, at most ``max_files_per_trigger`` in a
+    batch, and each is processed once per checkpoint.
     """
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger",
+                                                    str(max_files_per_trigger))
+    path = os.path.join(root, f"{name}.parquet")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

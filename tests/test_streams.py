@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicklens.plans import events, logs, visitors
+from clicklens.plans import events, logs, streams, visitors
 from clicklens.plans.archives import ingest_lines
 from clicklens.streaming.incremental import (
     incremental_event_counts_result, run_incremental_event_counts,
@@ -137,3 +137,18 @@ def test_feed_files_counted_incrementally_as_they_land(spark, tmp_path):
     run_to_end(start_feed_event_count_stream(stream, out, ckpt))
     assert_same(event_count_result(spark, out, ("369", "370")), duck(root),
                 events.FEED_EVENT_COUNTS_SQL)
+
+
+def test_streams_read_a_table_of_several_files(spark, root, scratch):
+    """The same results as from the batch jobs when each table is a folder of part files."""
+    for name in ("hits", "daily_log_lines", "bucket_objects"):
+        spark.read.parquet(os.path.join(root, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(scratch, f"{name}.parquet"))
+    assert streams.streamed_event_counts(spark, scratch).count() == (
+        streams.streamed_event_counts(spark, root).count()) > 0
+    assert sorted(streams.streamed_unique_visitors(spark, scratch).collect()) == sorted(
+        visitors.unique_visitors(spark, root).collect())
+    assert streams.streamed_archive_lines(spark, scratch).count() == ingest_lines(
+        spark.read.parquet(os.path.join(root, "bucket_objects.parquet"))).count() > 0
+    assert streams.streamed_device_split(spark, scratch).count() == (
+        logs.device_split_lines(spark, root).count())

@@ -38,7 +38,15 @@ def test_archive_ingest_records_and_resumes(spark, tmp_path):
     written = spark.read.text(out).count()
     assert written == ingest_lines(listing).count()
     again = run_archive_ingest(spark, listing, out, manifest).collect()
-    assert again == [] and spark.read.text(out).count() == written
+    # Archives that could not be opened are tried again; finished ones are not.
+    assert all(r["status"] != "ok" for r in again) and spark.read.text(out).count() == written
+    good = next(r["object_key"] for r in first if r["status"] == "ok")
+    broken = next(r["object_key"] for r in first if r["status"] != "ok")
+    content = listing.where(F.col("object_key") == good).first()["content"]
+    mended = listing.withColumn("content", F.when(
+        F.col("object_key") == broken, F.lit(bytes(content))).otherwise(F.col("content")))
+    third = run_archive_ingest(spark, mended, out, manifest).collect()
+    assert {r["object_key"]: r["status"] for r in third}[broken] == "ok"
     assert spark.read.parquet(manifest).count() == len(first)
     assert all(p.endswith(".csv") for p in os.listdir(glob.glob(out + "/target=*")[0])
                if p.startswith("member="))
