@@ -12,6 +12,7 @@ from clicklens.llm.language_model import bigram_scores, fit_bigram_model
 from clicklens.llm.packing import pack_sequences
 from clicklens.llm.personal_data import PATTERNS, find_personal_data
 from clicklens.llm.quality import fit_quality_model, quality_scores
+from clicklens.llm.repeated_passages import repeated_passages
 from clicklens.llm.simhash import near_duplicate_groups
 from clicklens.llm.toxicity import fit_toxicity_index, toxicity_scores
 from clicklens.session import read_table
@@ -58,6 +59,11 @@ def good_documents(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that occur more than once in ``documents``, and which occurrences to remove."""
+    return repeated_passages(read_table(spark, root, "documents"), similarity=0.8)
+
+
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where every token of ``documents`` lies in sequences of at most 2048 tokens."""
     pieces = pack_sequences(read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
