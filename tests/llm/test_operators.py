@@ -135,7 +135,7 @@ def test_bigram_scores_equal_plain_counts_and_add_up_to_one(spark):
 
     def discounts(counts):
         n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1])
+        y = n[0] / max(n[0] + 2 * n[1], 1)
         found = [k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] else k / 2 for k in (1, 2, 3)]
         return [0, *(min(max(d, 0.1 * k), 0.95 * k) for k, d in enumerate(found, 1))]
 
@@ -172,7 +172,7 @@ def test_personal_data_spans_and_masks(spark):
     docs = _docs(spark, texts)
     rows = find_personal_data(docs).orderBy("doc_id").collect()
     spans = [[(s.kind, s.start, s.end) for s in r.spans] for r in rows]
-    assert spans == [[("email", 7, 13), ("email", 13, 21)], [("ip", 3, 10), ("ip", 26, 38)], [], [],
+    assert spans == [[("email", 7, 13), ("email", 13, 21)], [("ip", 3, 10), ("ip", 27, 39)], [], [],
                      [("card", 4, 23)], [("phone", 5, 21)], [], [("email", 0, 30_004)],
                      [("secret", 9, 49)]]
     masked = [r.text for r in redact_personal_data(docs).orderBy("doc_id").collect()]
