@@ -47,7 +47,10 @@ def test_archive_ingest_records_and_resumes(spark, tmp_path):
         F.col("object_key") == broken, F.lit(bytes(content))).otherwise(F.col("content")))
     third = run_archive_ingest(spark, mended, out, manifest).collect()
     assert {r["object_key"]: r["status"] for r in third}[broken] == "ok"
-    assert spark.read.parquet(manifest).count() == len(first)
+    recorded = spark.read.parquet(manifest)  # one row for each attempt
+    assert recorded.select("object_key").distinct().count() == len(first)
+    finished = recorded.where("status = 'ok'")
+    assert finished.count() == finished.select("object_key").distinct().count()
     assert all(p.endswith(".csv") for p in os.listdir(glob.glob(out + "/target=*")[0])
                if p.startswith("member="))
 
