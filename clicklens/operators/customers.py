@@ -41,21 +41,27 @@ def customer_monthly(orders: DataFrame, as_of: str, months: int, exclude: Iterab
     # Repeated orders are identical, so filters come first and reach the scan.
     kept = filter_trailing_months(orders, as_of, months, date_col)
     kept = distinct_orders(exclude_ids(kept, cust_col, exclude))
-    monthly = kept.groupBy(F.col(cust_col).alias("cust_id"),
-                           month_key(F.col(date_col)).alias("tmonth")).agg(
+    return monthly_measures(kept.withColumn("cust_id", F.col(cust_col)), ["cust_id"], date_col,
+                            bill_col)
+
+
+def monthly_measures(orders: DataFrame, by: Sequence[str], date_col: str = "com_deliverdate",
+                     bill_col: str = "billing_command") -> DataFrame:
+    """``tmonth, freq, amount, weight`` per month with orders and value of the columns ``by``."""
+    monthly = orders.groupBy(*by, month_key(F.col(date_col)).alias("tmonth")).agg(
         F.count(F.lit(1)).alias("freq"), F.sum(bill_col).alias("weight"))
     amount = (F.col("weight") / F.col("freq")).cast("double")
-    return monthly.select("cust_id", "tmonth", "freq", amount.alias("amount"), "weight")
+    return monthly.select(*by, "tmonth", "freq", amount.alias("amount"), "weight")
 
 
-def customer_profile(monthly: DataFrame) -> DataFrame:
+def customer_profile(monthly: DataFrame, by: Sequence[str] = ("cust_id",)) -> DataFrame:
     """Per customer: active months and the plain means of freq, amount and weight.
 
     Means are taken in decimal arithmetic from the exact monthly spend and only then turned
     into doubles, so they do not depend on the order in which partial sums are combined.
     """
     exact_amount = F.col("weight") / F.col("freq")
-    return monthly.groupBy("cust_id").agg(
+    return monthly.groupBy(*by).agg(
         F.count(F.lit(1)).alias("months"),
         F.avg("freq").cast("double").alias("frequency"),
         F.avg(exact_amount).cast("double").alias("amount"),
@@ -72,9 +78,13 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, floa
     return {c: {s: row[f"{c}__{s}"] for s in ("min", "max", "avg", "std")} for c in cols}
 
 
-def minmax_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_scaled") -> DataFrame:
-    """Scale each column to [0, 1]; a constant column gives 0 and null stays null."""
-    stats = column_stats(df, cols)
+def minmax_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_scaled",
+                 stats: dict | None = None) -> DataFrame:
+    """Scale each column to [0, 1]; a constant column gives 0 and null stays null.
+
+    ``stats`` takes the columns' :func:`column_stats` where they are known already.
+    """
+    stats = stats or column_stats(df, cols)
     out = df
     for c in cols:
         lo, hi = stats[c]["min"], stats[c]["max"]

@@ -18,10 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Target average number of training points per pivot cell, and the pivot cap.
-CELL_TARGET, MAX_PIVOTS = 256, 256
-#: Most training or query rows handled together in one scoring group.
+#: Least average number of training points per pivot cell.
+CELL_TARGET = 256
+#: Most training rows in one scoring group, and most pairs' rows compared at once.
 BLOCK_ROWS = 2048
+#: About as many queries share one copy of a training block.
+QUERY_ROWS = 16384
 _SLACK = 1e-7
 _PAIR_SCHEMA = "_qid {qtype}, _tid bigint, _d double"
 
@@ -62,6 +64,10 @@ def _score_blocks(k: int, exclude_self: bool):
     def score(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or tdf.empty:
             return empty()
+        return pd.concat([score_part(qdf.iloc[i:i + BLOCK_ROWS], tdf)
+                          for i in range(0, len(qdf), BLOCK_ROWS)])
+
+    def score_part(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         tv = np.stack(tdf["_tv"].to_numpy()).astype(np.float64)
         tid = tdf["_tid"].to_numpy(dtype=np.int64)
         qv = np.stack(qdf["_qv"].to_numpy()).astype(np.float64)
@@ -100,7 +106,8 @@ class _PivotCells:
         self.n = train.count()
         if self.n == 0:
             return
-        p = max(1, min(MAX_PIVOTS, math.ceil(self.n / CELL_TARGET)))
+        # Beyond CELL_TARGET squared rows, cells grow like their number, with the square root.
+        p = max(1, min(math.isqrt(self.n), math.ceil(self.n / CELL_TARGET)))
         pivot_rows = (train.orderBy(F.xxhash64(F.col("_tid")), F.col("_tid")).limit(p)
                       .select("_tv").collect())
         pivots = np.array([r[0] for r in pivot_rows], dtype=np.float64)
@@ -123,24 +130,29 @@ class _PivotCells:
     def queries(self, queries: DataFrame, qid: str, vec: str) -> DataFrame:
         q = queries.where(F.col(vec).isNotNull()).select(
             F.col(qid).alias("_qid"), F.col(vec).cast("array<double>").alias("_qv"))
-        q = q.withColumn("_qd", self.dist_udf(F.col("_qv"))).withColumn(
+        return q.withColumn("_qd", self.dist_udf(F.col("_qv"))).withColumn(
             "_home", _argmin(F.col("_qd"))).persist()
-        self.chunks = max(1, math.ceil(q.count() / BLOCK_ROWS))
-        return q
 
-    def nearest(self, visits: DataFrame, cell_col: str, keep: int, exclude_self: bool,
+    def nearest(self, queries: DataFrame, cells: Column, keep: int, exclude_self: bool,
                 qtype: str) -> DataFrame:
-        """Per query, the ``keep`` nearest training rows within its visited cells."""
-        per_block = visits.select("*", F.explode(F.sequence(
-            F.lit(0), F.get(self.blocks, F.col(cell_col)) - 1)).alias("_blk"))
-        per_block = per_block.withColumnRenamed(cell_col, "_cell")
-        per_block = per_block.withColumn("_qc", F.pmod(F.xxhash64("_qid"), F.lit(self.chunks)))
-        tiles = self.cells.select("_cell", "_blk", "_tid", "_tv")
-        if self.chunks > 1:
-            tiles = tiles.withColumn("_qc", F.explode(F.sequence(
-                F.lit(0).cast("bigint"), F.lit(self.chunks - 1).cast("bigint"))))
-        else:
-            tiles = tiles.withColumn("_qc", F.lit(0).cast("bigint"))
+        """Per query, the ``keep`` nearest training rows within its visited ``cells``.
+
+        A cell's training rows are copied once for about every ``QUERY_ROWS`` queries that
+        visit it, and not at all if none does.
+        """
+        queries = queries.select("*", cells.alias("_cells")).drop("_qd", "_home").persist()
+        visits = {r["_cell"]: r["n"] for r in queries.select(F.explode("_cells").alias("_cell"))
+                  .groupBy("_cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+        chunks = F.array(*[F.lit(math.ceil(visits.get(c, 0) / QUERY_ROWS)).cast("bigint")
+                           for c in range(self.p)])
+        per_cell = queries.select("*", F.explode("_cells").alias("_cell")).drop("_cells")
+        per_block = per_cell.select("*", F.explode(F.sequence(
+            F.lit(0), F.get(self.blocks, F.col("_cell")) - 1)).alias("_blk"))
+        per_block = per_block.withColumn("_qc", F.pmod(F.xxhash64("_qid"),
+                                                       F.get(chunks, F.col("_cell"))))
+        tiles = self.cells.withColumn("_n", F.get(chunks, F.col("_cell"))).where("_n > 0").select(
+            "_cell", "_blk", "_tid", "_tv",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)).alias("_qc"))
         keys = ["_cell", "_blk", "_qc"]
         scored = per_block.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInPandas(
             _score_blocks(keep, exclude_self), _PAIR_SCHEMA.format(qtype=qtype))
@@ -167,24 +179,23 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
     ``tid``. With ``exclude_self`` a training row with ``tid == qid`` is never a neighbour
     of that query (leave one out).
 
-    Scoring runs per (cell, training block, query chunk) group of at most
-    :data:`BLOCK_ROWS` training rows and about as many queries, so no group grows with the
-    data; each group keeps only k candidates per query before the final per-query top-k.
+    Scoring runs per (cell, training block, query chunk) group of about :data:`BLOCK_ROWS`
+    training rows and :data:`QUERY_ROWS` queries, so no group grows with the data; each group
+    keeps only k candidates per query before the final per-query top-k.
     """
     qtype = queries.schema[qid].dataType.simpleString()
     cells = _PivotCells(train, tid, vec)
     if cells.n == 0:
         return _empty_pairs(train.sparkSession, qid, qtype, tid)
     q = cells.queries(queries, qid, vec)
-    home = cells.nearest(q.select("_qid", "_qv", "_home"), "_home", k, exclude_self, qtype)
+    home = cells.nearest(q, F.array("_home"), k, exclude_self, qtype)
     bound = home.where(F.col("_rank") == k).select("_qid", F.col("_d").alias("_bound"))
     visit = q.join(bound, "_qid", "left").withColumn(
         "_bound", F.coalesce(F.col("_bound"), F.lit(math.inf)))
     reach = F.filter(F.sequence(F.lit(0), F.lit(cells.p - 1)), lambda c: (
         F.get(F.col("_qd"), c) - F.get(cells.radii, c)
         <= F.col("_bound") + F.lit(_SLACK) * (F.lit(1.0) + F.get(F.col("_qd"), c))))
-    visit = visit.select("_qid", "_qv", "_bound", F.explode(reach).alias("_visit"))
-    return _named(cells.nearest(visit, "_visit", k, exclude_self, qtype), qid, tid)
+    return _named(cells.nearest(visit, reach, k, exclude_self, qtype), qid, tid)
 
 
 def approx_knn_pairs(queries: DataFrame, train: DataFrame, k: int, probes: int = 3,
@@ -205,8 +216,8 @@ def approx_knn_pairs(queries: DataFrame, train: DataFrame, k: int, probes: int =
         F.sequence(F.lit(0), F.lit(cells.p - 1)),
         lambda c: F.struct(F.get(F.col("_qd"), c).alias("d"), c.alias("c")))),
         lambda s: s["c"])
-    visit = q.select("_qid", "_qv", F.explode(F.slice(ranked, 1, probes)).alias("_visit"))
-    return _named(cells.nearest(visit, "_visit", k, exclude_self, qtype), qid, tid)
+    return _named(cells.nearest(q, F.slice(ranked, 1, probes), k, exclude_self, qtype), qid,
+                  tid)
 
 
 def majority_vote(pairs: DataFrame, labels: DataFrame, k: int, qid: str = "qid",

@@ -34,12 +34,6 @@ def signature_shares(rows: DataFrame, cluster_col: str, features: Sequence[str],
     return counts.withColumn("percent", F.col(count_col) * F.lit(100.0) / total)
 
 
-def pivot_counts(df: DataFrame, row_col: str, pivot_col: str,
-                 values: Sequence | None = None) -> DataFrame:
-    """Counts with one row per ``row_col`` value and one column per pivot value (nulls absent)."""
-    return df.groupBy(row_col).pivot(pivot_col, list(values) if values else None).count()
-
-
-def pivot_totals(pivoted: DataFrame, key_col: str) -> DataFrame:
-    """One row with the sum of every pivot column."""
-    return pivoted.agg(*[F.sum(c).alias(c) for c in pivoted.columns if c != key_col])
+def pivot_totals(pivoted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row with the sum of every column other than ``keys``."""
+    return pivoted.agg(*[F.sum(c).alias(c) for c in pivoted.columns if c not in keys])

@@ -8,7 +8,9 @@ final labelling touches every hit, as a broadcast-sized join or a literal expres
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -26,7 +28,7 @@ from clicklens.operators.features import (
 )
 from clicklens.operators.neighbours import approx_knn_pairs, knn_pairs, majority_vote
 from clicklens.operators.relational import zip_by_position
-from clicklens.operators.reports import signature_shares
+from clicklens.operators.reports import pivot_totals, signature_shares
 from clicklens.plans.common import CAR_FEATURES, distinct_hits, load
 from clicklens.session import scratch_path
 
@@ -122,19 +124,83 @@ def click_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("center", F.get(lit_centers, F.col("cluster")))
 
 
+def fit_and_save_clicks(hits: DataFrame, folder: str):
+    """Fit k-means on the hits' car choices and save it with its value codes under ``folder``.
+
+    Returns the saved model's path, the coded hits and the cluster centres.
+    """
+    indexer, coded = coded_hits(hits)
+    kmeans = fit_click_kmeans(coded)
+    path = save_click_model(click_kmeans_pipeline(indexer, kmeans), folder)
+    return path, coded, [[float(x) for x in c] for c in kmeans.clusterCenters()]
+
+
 def saved_model_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of the hits from a saved and reloaded k-means pipeline, without refitting.
 
     The pipeline is fitted and saved under the shared checkpoint folder first, then loaded
     back and applied to the raw hits.
     """
-    indexer, coded = _coded(spark, root)
-    path = save_click_model(click_kmeans_pipeline(indexer, fit_click_kmeans(coded)),
-                            scratch_path(spark, "models"))
     hits = distinct_hits(spark, root).select("hit_id", *CAR_FEATURES)
+    path, _, _ = fit_and_save_clicks(hits, scratch_path(spark, "models"))
     return score_with_saved_model(path, hits)
 
 
+def choice_profile(coded: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """One row per combination of car choices: its clicks, its cluster and share of the cluster.
+
+    Combinations are told apart by their five values; ``signature`` is for display only.
+    """
+    combos = coded.groupBy(*CAR_FEATURES, *CODE_COLS).agg(F.count(F.lit(1)).alias("clicks"))
+    combos = combos.withColumn("cluster", nearest_center(code_vector(CAR_FEATURES), centers))
+    totals = combos.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"),
+                                           F.sum("clicks").alias("cluster_clicks"))
+    all_centers = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers])
+    # ``totals`` has one row per cluster.
+    return combos.join(F.broadcast(totals), "cluster").select(
+        *CAR_FEATURES, join_values(list(CAR_FEATURES), "_").alias("signature"), "clicks",
+        "cluster", F.get(all_centers, F.col("cluster")).alias("center"), "cluster_size",
+        "cluster_clicks", (F.col("clicks") * 100.0 / F.col("cluster_clicks")).alias("percent"))
+
+
+def run_click_clustering(hits: DataFrame, model_folder: str, report_out: str) -> DataFrame:
+    """Cluster the hits by k-means, save the model, write the report; return the profile.
+
+    ``hits`` has ``hit_id`` and the car choices once per hit. The report has one JSON record
+    per cluster, see :func:`write_cluster_report`.
+    """
+    _, coded, centers = fit_and_save_clicks(hits, model_folder)
+    profile = choice_profile(coded, centers)
+    write_cluster_report(cluster_records(profile.withColumn(
+        "percent", F.format_string("%.2f", "percent"))), report_out)
+    return profile
+
+
+def kmeans_choice_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The k-means clustering run over all hits: every combination of car choices profiled."""
+    base = scratch_path(spark, "click-clustering")
+    hits = distinct_hits(spark, root).select("hit_id", *CAR_FEATURES)
+    return run_click_clustering(hits, f"{base}/models", f"{base}/report")
+
+
+def choice_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per combination of car choices (rows) and k-means cluster (columns).
+
+    Cells without clicks are null.
+    """
+    _, coded = _coded(spark, root)
+    centers = [[float(x) for x in c] for c in fit_click_kmeans(coded).clusterCenters()]
+    profile = choice_profile(coded, centers)
+    return profile.select(*CAR_FEATURES, "signature", *[
+        F.when(F.col("cluster") == i, F.col("clicks")).alias(f"cluster_{i}")
+        for i in range(len(centers))])
+
+
+def choice_pivot_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the clicks of every k-means cluster."""
+    return pivot_totals(choice_pivot(spark, root), [*CAR_FEATURES, "signature"])
+
+
 def score_with_saved_model(path: str, hits: DataFrame, keep_unseen: bool = False) -> DataFrame:
     """Assign hits to the clusters of a saved click k-means pipeline: ``hit_id, cluster``.
 
@@ -202,9 +268,8 @@ def density_signature_shares(spark: SparkSession, root: str) -> DataFrame:
                          "clicks", "percent")
 
 
-def density_cluster_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per DBSCAN cluster: name, distinct signatures, clicks and the signatures' shares."""
-    shares = density_signature_shares(spark, root)
+def cluster_records(shares: DataFrame) -> DataFrame:
+    """One row per cluster with its signatures, most clicked first, as ``children``."""
     child = F.struct(F.lit(0) - F.col("clicks"), F.col("signature"), F.col("clicks"),
                      F.col("percent"))
     grouped = shares.groupBy("cluster").agg(
@@ -217,6 +282,11 @@ def density_cluster_report(spark: SparkSession, root: str) -> DataFrame:
                           children.alias("children"))
 
 
+def density_cluster_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per DBSCAN cluster: name, distinct signatures, clicks and the signatures' shares."""
+    return cluster_records(density_signature_shares(spark, root))
+
+
 def write_cluster_report(report: DataFrame, out: str) -> None:
     """Write one JSON record per cluster ``{name, size, children}`` for the chart layer."""
     def child(c):
@@ -306,52 +376,77 @@ FROM (SELECT column_name, column_index FROM duckdb_columns()
 
 KNN_K = 10
 KNN_TARGET = "trim_level"
-KNN_PREDICTORS = ("body_type", "body_colour", "model_line", "engine")
+#: Neighbours that vote when every car choice is predicted from the others.
+CHOICE_VOTES = 7
 #: Pivot cells each test vector searches in the approximate trim prediction.
 APPROX_PROBES = 2
 
 
-def _knn_sides(spark: SparkSession, root: str):
-    """Coded hits split into test hits and training candidates.
+def _knn_sides(coded: DataFrame, target: str, predictors: Sequence[str], k: int):
+    """Coded hits split into test hits, training hits and training candidates.
 
-    Training hits collapse to their distinct predictor vectors, each keeping only its
-    ``KNN_K`` smallest hit ids: a hit beyond those can never be among a query's nearest
-    ``KNN_K`` because as many hits at the same distance have smaller ids. The row-number
-    limit is applied inside each task before the shuffle, so a hot vector is cut early.
+    Training hits collapse to their distinct predictor vectors, each keeping only its ``k``
+    smallest hit ids: a hit beyond those can never be among a query's nearest ``k`` because
+    as many hits at the same distance have smaller ids. The row-number limit is applied
+    inside each task before the shuffle, so a hot vector is cut early.
     """
-    _, coded = _coded(spark, root)
-    pred_cols = [index_col(f) for f in KNN_PREDICTORS]
-    vec = F.array(*[F.col(c).cast("double") for c in pred_cols])
-    key = F.concat_ws(",", *[F.col(c).cast("string") for c in pred_cols])
-    coded = coded.select("hit_id", F.col(KNN_TARGET).alias("target"), vec.alias("vec"),
+    codes = [index_col(f) for f in predictors]
+    vec = F.array(*[F.col(c).cast("double") for c in codes])
+    key = F.concat_ws(",", *[F.col(c).cast("string") for c in codes])
+    sides = coded.select("hit_id", F.col(target).alias("target"), vec.alias("vec"),
                          key.alias("vkey"),
                          is_test_row(F.col("hit_id"), SPLIT_TEST_SHARE, SPLIT_SEED)
                          .alias("is_test"))
-    coded = coded.persist()
-    test = coded.where("is_test")
-    train = coded.where(~F.col("is_test"))
+    train = sides.where(~F.col("is_test"))
     first_ids = Window.partitionBy("vkey").orderBy("hit_id")
     items = train.withColumn("_rk", F.row_number().over(first_ids)).where(
-        F.col("_rk") <= KNN_K).drop("_rk")
-    return test, items
+        F.col("_rk") <= k).drop("_rk")
+    return sides.where("is_test"), train, items
 
 
-def click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Trim predicted for each held-out hit by a vote of its 10 nearest training hits."""
-    test, items = _knn_sides(spark, root)
+def predict_choice(coded: DataFrame, target: str = KNN_TARGET,
+                   predictors: Sequence[str] | None = None, k: int = KNN_K) -> DataFrame:
+    """One car choice of each held-out hit, predicted by a vote of its ``k`` nearest hits.
+
+    ``predictors`` are the choices compared, by default all others. Returns ``hit_id, actual,
+    predicted, share``.
+    """
+    predictors = predictors or [f for f in CAR_FEATURES if f != target]
+    test, _, items = _knn_sides(coded, target, predictors, k)
     queries = test.select(F.col("vkey").alias("qid"), "vec").distinct()
-    pairs = knn_pairs(queries, items.select(F.col("hit_id").alias("tid"), "vec"), KNN_K)
+    pairs = knn_pairs(queries, items.select(F.col("hit_id").alias("tid"), "vec"), k)
     votes = majority_vote(pairs, items.select(F.col("hit_id").alias("tid"),
-                                              F.col("target").alias("label")), KNN_K)
+                                              F.col("target").alias("label")), k)
     return test.join(votes, test["vkey"] == votes["qid"]).select(
         "hit_id", F.col("target").alias("actual"), "predicted", "share")
 
 
+def click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Trim predicted for each held-out hit by a vote of its 10 nearest training hits."""
+    _, coded = _coded(spark, root)
+    return predict_choice(coded.persist())
+
+
+def choice_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every car choice of each held-out hit, predicted from its other four by 7 neighbours."""
+    _, coded = _coded(spark, root)
+    coded = coded.persist()
+    return reduce(DataFrame.unionByName, [
+        predict_choice(coded, target, k=CHOICE_VOTES).select(
+            "hit_id", F.lit(target).alias("target"), "actual", "predicted", "share")
+        for target in CAR_FEATURES])
+
+
+def prediction_accuracy(predictions: DataFrame, *by: str) -> DataFrame:
+    """Tested hits and the percentage predicted correctly, per value of the columns ``by``."""
+    right = F.when(F.col("actual") == F.col("predicted"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return predictions.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
+                                        (F.avg(right) * 100.0).alias("accuracy"))
+
+
 def click_trim_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Percentage of held-out hits whose trim the neighbour vote predicts correctly."""
-    preds = click_trim_predictions(spark, root)
-    hit = F.when(F.col("actual") == F.col("predicted"), F.lit(1.0)).otherwise(F.lit(0.0))
-    return preds.agg(F.count(F.lit(1)).alias("rows"), (F.avg(hit) * 100.0).alias("accuracy"))
+    return prediction_accuracy(click_trim_predictions(spark, root))
 
 
 def approx_click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -362,33 +457,18 @@ def approx_click_trim_predictions(spark: SparkSession, root: str) -> DataFrame:
     probed cells. A test vector whose probed cells hold no training hit takes the most
     frequent training trim.
     """
-    test, items = _knn_sides(spark, root)
+    _, coded = _coded(spark, root)
+    predictors = [f for f in CAR_FEATURES if f != KNN_TARGET]
+    test, train, items = _knn_sides(coded.persist(), KNN_TARGET, predictors, KNN_K)
     queries = test.select(F.col("vkey").alias("qid"), "vec").distinct()
     pairs = approx_knn_pairs(queries, items.select(F.col("hit_id").alias("tid"), "vec"),
                              KNN_K, probes=APPROX_PROBES)
     votes = majority_vote(pairs, items.select(F.col("hit_id").alias("tid"),
                                               F.col("target").alias("label")), KNN_K)
-    top = items.groupBy("target").agg(F.count(F.lit(1)).alias("n")).orderBy(
+    top = train.groupBy("target").agg(F.count(F.lit(1)).alias("n")).orderBy(
         F.desc("n"), "target").first()
     fallback = F.lit(top["target"] if top else None).cast("string")
     out = test.join(votes, test["vkey"] == votes["qid"], "left")
     return out.select("hit_id", F.col("target").alias("actual"),
                       F.coalesce("predicted", fallback).alias("predicted"),
                       F.coalesce("share", F.lit(0.0)).alias("share"))
-def density_signature_pivot(spark: SparkSession, root: str) -> DataFrame:
-    """Hits per car-choice signature (rows) and DBSCAN cluster (one column per cluster).
-
-    Cells without hits are null. The cluster numbers are read first (one small
-    aggregate) so the pivot does not have to discover them.
-    """
-    labels = density_labels(spark, root).select(
-        join_values(list(CAR_FEATURES), "_").alias("signature"), "cluster").persist()
-    ids = sorted(r[0] for r in labels.select("cluster").distinct().collect())
-    pivoted = labels.groupBy("signature").pivot("cluster", ids).count()
-    return pivoted.select("signature", *[F.col(str(i)).alias(f"cluster_{i}") for i in ids])
-
-
-def density_pivot_totals(spark: SparkSession, root: str) -> DataFrame:
-    """One row with the total hits of every DBSCAN cluster column of the pivot."""
-    pivoted = density_signature_pivot(spark, root)
-    return pivoted.agg(*[F.sum(c).alias(c) for c in pivoted.columns if c != "signature"])

@@ -12,21 +12,24 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.dates import month_first_day, month_key
 from clicklens.functions.numeric import round_half_up
 from clicklens.operators.customers import (
-    center_columns, customer_monthly, customer_profile, distinct_orders,
-    filter_trailing_months, initial_centers, lloyd_kmeans, minmax_scale, standard_scale,
-    stored_cluster_ids,
+    center_columns, column_stats, customer_monthly, customer_profile, distinct_orders,
+    filter_trailing_months, initial_centers, lloyd_kmeans, minmax_scale, monthly_measures,
+    standard_scale, stored_cluster_ids,
 )
 from clicklens.operators.relational import count_not_null, exclude_ids
 from clicklens.plans.common import load
+from clicklens.session import scratch_path
 
 AS_OF, MONTHS, EXCLUDED, SEGMENTS = "2017-12-31", 6, (1001, 1002, 1003), 4
 SEGMENT_SEED = 1
+#: Most segments a stored run may have; ids of successive seconds lie this far apart.
+MAX_SEGMENTS = 1000
 
 
 def _monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -140,21 +143,35 @@ def segment_cluster_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_segments(profiles: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED,
-                    first_id: int = 1) -> tuple[DataFrame, list[list[float]]]:
-    """MLlib k-means on unscaled (frequency, weight); returns memberships and centres.
+                    first_id: int = 1, scale: str | None = None
+                    ) -> tuple[DataFrame, list[list[float]]]:
+    """MLlib k-means on (frequency, weight); returns memberships and centres.
 
+    Customers without any billed spend are left out. With ``scale="minmax"`` both measures
+    are first scaled to [0, 1], so that spend does not decide the segments alone; memberships
+    then have the scaled measures too, and centres are given with the scaling undone.
     ``cluster_id`` numbers the run's centroids from ``first_id`` by cluster number.
     """
+    if scale not in (None, "minmax"):
+        raise ValueError(f"scale must be None or 'minmax', not {scale!r}")
+    measures = ["frequency", "weight"]
     points = profiles.where(F.col("weight").isNotNull())
-    vectors = VectorAssembler(inputCols=["frequency", "weight"], outputCol="_features").transform(
-        points)
+    inputs = measures
+    if scale:
+        stats = column_stats(points, measures)
+        points = minmax_scale(points, measures, stats=stats)
+        inputs = [f"{m}_scaled" for m in measures]
+    vectors = VectorAssembler(inputCols=inputs, outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster_group").fit(
         vectors)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    if scale:
+        centers = [[stats[m]["min"] + x * (stats[m]["max"] - stats[m]["min"])
+                    for m, x in zip(measures, c)] for c in centers]
     members = model.transform(vectors).withColumn(
         "cluster_group", F.col("cluster_group").cast("int"))
     members = members.select(
-        "cust_id", "frequency", "amount", "weight", "cluster_group",
+        "cust_id", "frequency", "amount", "weight", *(inputs if scale else []), "cluster_group",
         (F.lit(first_id) + F.col("cluster_group")).cast("bigint").alias("cluster_id"),
         *center_columns("cluster_group", centers, ["frequency_centroid", "weight_centroid"]))
     return members, centers
@@ -172,40 +189,147 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return members
 
 
+def scaled_customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of the profiled customers with order frequency and spend on equal footing."""
+    members, _ = kmeans_segments(_profiles(spark, root), scale="minmax")
+    return members.select("cust_id", "frequency", "weight", "frequency_scaled", "weight_scaled",
+                          "cluster_group", "frequency_centroid", "weight_centroid")
+
+
+def watch_report(members: DataFrame, watch: DataFrame) -> DataFrame:
+    """Per segment: centroid, customers and how many are on the watch list, most watched first.
+
+    A customer listed several times counts once; ``position`` numbers the rows from 1.
+    """
+    listed = watch.select("cust_id").distinct().withColumn("_watched", F.lit(1))
+    counts = members.join(listed, "cust_id", "left").groupBy(
+        "cluster_group", "frequency_centroid", "weight_centroid").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_watched").alias("watched"))
+    # One row per segment, so a single task can number them.
+    position = F.row_number().over(Window.orderBy(F.desc("watched"), "cluster_group"))
+    return counts.select(position.alias("position"), "cluster_group", "frequency_centroid",
+                         "weight_centroid", "customers", "watched").orderBy("position")
+
+
+def segment_watch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and watch-list customers of every k-means segment."""
+    members, _ = kmeans_segments(_profiles(spark, root))
+    return watch_report(members, load(spark, root, "watch_customers"))
+
+
 def run_customer_segmentation(spark: SparkSession, orders: DataFrame, clusters_path: str,
                               members_path: str, as_of: str = AS_OF, months: int = MONTHS,
                               exclude=EXCLUDED, k: int = SEGMENTS, seed: int = SEGMENT_SEED,
-                              stamp: dt.datetime | None = None) -> DataFrame:
+                              stamp: dt.datetime | None = None, scale: str | None = None,
+                              watch: DataFrame | None = None) -> DataFrame:
     """Fit segments and store the run: memberships first, then the centroid rows.
 
-    Centroid rows get new ids after the largest stored id, algorithm 1, coordinates rounded
-    to two places and one run stamp in whole seconds. Memberships (cust_id, cluster_id,
-    frequency, amount to two places) are written to ``members_path/run=<stamp>``, replacing
-    only this run. Returns the memberships.
+    Centroid ids come from the run's stamp (whole seconds), so no later run takes up the ids
+    of one that stopped halfway; :func:`stored_members` therefore never shows such a run.
+    Centroid rows have algorithm 1 and coordinates rounded to two places. Memberships
+    (cust_id, cluster_id, frequency, amount to two places) go to ``members_path/run=<stamp>``.
+    Returns the memberships or, given a ``watch`` list, its :func:`watch_report`.
     """
     stamp = (stamp or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
-    try:
-        stored = spark.read.parquet(clusters_path)
-        first_id = _next_cluster_id(stored)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        first_id = 1
+    first_id = int(stamp.timestamp()) * MAX_SEGMENTS
+    if k > MAX_SEGMENTS:
+        raise ValueError(f"at most {MAX_SEGMENTS} segments, not {k}")
     profiles = customer_profile(customer_monthly(orders, as_of, months, exclude))
-    members, centers = kmeans_segments(profiles, k, seed, first_id)
+    members, centers = kmeans_segments(profiles, k, seed, first_id, scale)
     run = stamp.strftime("%Y%m%dT%H%M%S")
     (members.select("cust_id", "cluster_id", round_half_up(F.col("frequency")).alias("frequency"),
                     round_half_up(F.col("amount")).alias("amount"))
             .write.mode("errorifexists").parquet(f"{members_path.rstrip('/')}/run={run}"))
-    rows = [(first_id + i, 1, i, round(c[0], 2), round(c[1], 2), stamp)
-            for i, c in enumerate(centers)]
+    rows = [(first_id + i, 1, i, *c, stamp) for i, c in enumerate(centers)]
     centroid_rows = spark.createDataFrame(
         rows, "id bigint, algorithm_id int, cluster_group int, frequency_centroid double, "
               "amount_centroid double, time_stamp timestamp")
     centroid_rows.withColumn("frequency_centroid", round_half_up(F.col("frequency_centroid"))) \
         .withColumn("amount_centroid", round_half_up(F.col("amount_centroid"))) \
-        .write.mode("append").parquet(clusters_path)
-    return members
+        .coalesce(1).write.mode("append").parquet(clusters_path)
+    return members if watch is None else watch_report(members, watch)
+
+
+def stored_members(clusters: DataFrame, members: DataFrame) -> DataFrame:
+    """Memberships of finished runs: those whose centroid is stored."""
+    return members.join(clusters.select(F.col("id").alias("cluster_id")), "cluster_id",
+                        "left_semi")
+
+
+def stored_segment_run(spark: SparkSession, root: str) -> DataFrame:
+    """Centroid and membership rows that one segmentation run adds to the stored runs."""
+    base = scratch_path(spark, "segments")
+    clusters_path, members_path = f"{base}/clusters", f"{base}/members"
+    load(spark, root, "segment_clusters").write.parquet(clusters_path)
+    stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    run_customer_segmentation(spark, load(spark, root, "delivered_commands"), clusters_path,
+                              members_path, stamp=stamp)
+    clusters = spark.read.parquet(clusters_path).where(F.col("time_stamp") == F.lit(stamp))
+    members = stored_members(clusters, spark.read.parquet(members_path))
+    centroids = clusters.select(
+        F.lit("centroid").alias("row_kind"), F.col("id").alias("cluster_id"), "algorithm_id",
+        "cluster_group", "frequency_centroid", "amount_centroid", "time_stamp")
+    rows = members.select(F.lit("member").alias("row_kind"), "cluster_id", "cust_id", "frequency",
+                          "amount")
+    return centroids.unionByName(rows, allowMissingColumns=True)
+
+
+def segment_moves(orders: DataFrame, clusters: DataFrame, months: int = MONTHS,
+                  exclude=EXCLUDED) -> DataFrame:
+    """Customers who stay in, change, join or leave segments between successive stored runs.
+
+    A run's customers are profiled from the orders of the ``months`` before its stamp and
+    belong to the run's nearest centroid. Rows are ``from_run, to_run, from_id, to_id,
+    customers``; an id is null where the customers have no profile in that run.
+    """
+    stored = clusters.where((F.col("algorithm_id") == 1) & F.col("time_stamp").isNotNull())
+    runs = stored.groupBy(
+        F.col("time_stamp").alias("stamp")).agg(F.collect_list(F.struct(
+            "frequency_centroid", "amount_centroid", "id")).alias("centroids"))
+    # One row per stored run, each with a handful of centroids.
+    runs = runs.select("stamp", F.add_months(F.to_date("stamp"), -months).cast("timestamp")
+                       .alias("since"), "centroids").orderBy("stamp").collect()
+    if len(runs) < 2:
+        return orders.sparkSession.createDataFrame(
+            [], "from_run timestamp, to_run timestamp, from_id bigint, to_id bigint, "
+                "customers bigint")
+    delivered = F.col("com_deliverdate")
+    covering = F.array(*[F.when(delivered.between(F.lit(r["since"]), F.lit(r["stamp"])), F.lit(i))
+                         for i, r in enumerate(runs)])
+    kept = orders.where(delivered.between(F.lit(min(r["since"] for r in runs)),
+                                          F.lit(runs[-1]["stamp"])))
+    kept = distinct_orders(exclude_ids(kept, "cust_id", exclude)).select(
+        "cust_id", "com_deliverdate", "billing_command",
+        F.explode(F.array_compact(covering)).alias("run"))
+    profiles = customer_profile(monthly_measures(kept, ["run", "cust_id"]), ["run", "cust_id"])
+    centroids = F.array(*[F.array(*[
+        F.struct(F.lit(c["frequency_centroid"]).alias("f"), F.lit(c["amount_centroid"]).alias("w"),
+                 F.lit(c["id"]).cast("bigint").alias("id")) for c in r["centroids"]])
+        for r in runs])
+    distances = F.transform(F.get(centroids, F.col("run")), lambda c: F.struct(
+        ((c["f"] - F.col("frequency")) * (c["f"] - F.col("frequency"))
+         + (c["w"] - F.col("weight")) * (c["w"] - F.col("weight"))).alias("d"), c["id"].alias("id")))
+    placed = profiles.where(F.col("weight").isNotNull()).select(
+        "cust_id", "run", F.array_min(distances)["id"].alias("id"))
+    # Each membership ends one step between runs and begins the next.
+    steps = placed.select("cust_id", F.explode(F.array(
+        F.struct((F.col("run") - 1).alias("step"), F.lit(None).cast("bigint").alias("from_id"),
+                 F.col("id").alias("to_id")),
+        F.struct(F.col("run").alias("step"), F.col("id").alias("from_id"),
+                 F.lit(None).cast("bigint").alias("to_id")))).alias("s")).select("cust_id", "s.*")
+    moves = steps.where(F.col("step").between(0, len(runs) - 2)).groupBy("step", "cust_id").agg(
+        F.max("from_id").alias("from_id"), F.max("to_id").alias("to_id"))
+    stamps = F.array(*[F.lit(r["stamp"]) for r in runs])
+    return moves.groupBy("step", "from_id", "to_id").agg(
+        F.count(F.lit(1)).alias("customers")).select(
+        F.get(stamps, F.col("step")).alias("from_run"),
+        F.get(stamps, F.col("step") + 1).alias("to_run"), "from_id", "to_id", "customers")
+
+
+def segment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of customers between the segments of successive stored runs."""
+    return segment_moves(load(spark, root, "delivered_commands"),
+                         load(spark, root, "segment_clusters"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -324,3 +448,28 @@ SEGMENT_CLUSTER_IDS_SQL = _SEGMENTS + """
           GROUP BY cluster_group)
 SELECT cust_id, cluster_group, cluster_id FROM seg JOIN run USING (cluster_group)
 """
+SEGMENT_HISTORY_SQL = """
+WITH runs AS (SELECT time_stamp AS t, row_number() OVER (ORDER BY time_stamp) AS n
+              FROM (SELECT DISTINCT time_stamp FROM segment_clusters WHERE algorithm_id = 1)),
+o AS (SELECT DISTINCT * FROM delivered_commands
+      WHERE cust_id IS NOT NULL AND cust_id NOT IN (1001, 1002, 1003)),
+m AS (SELECT n, t, cust_id, strftime(timezone('UTC', com_deliverdate), '%Y/%m') AS tmonth,
+             count(*) AS freq, sum(billing_command) AS weight
+      FROM o JOIN runs ON com_deliverdate <= t AND timezone('UTC', com_deliverdate)
+           >= CAST(timezone('UTC', t) AS DATE) - INTERVAL 6 MONTH
+      GROUP BY ALL),
+prof AS (SELECT n, t, cust_id, avg(freq) AS frequency, avg(CAST(weight AS DOUBLE)) AS weight
+         FROM m GROUP BY ALL HAVING avg(CAST(weight AS DOUBLE)) IS NOT NULL),
+placed AS (
+  SELECT n, cust_id, id FROM prof JOIN segment_clusters c
+    ON c.time_stamp = t AND c.algorithm_id = 1
+  QUALIFY row_number() OVER (PARTITION BY n, cust_id ORDER BY
+    (frequency_centroid - frequency) * (frequency_centroid - frequency)
+    + (amount_centroid - weight) * (amount_centroid - weight), id) = 1),
+moves AS (
+  SELECT coalesce(a.n, b.n - 1) AS n, a.id AS from_id, b.id AS to_id
+  FROM placed a FULL JOIN placed b ON b.n = a.n + 1 AND b.cust_id = a.cust_id)
+SELECT r.t AS from_run, s.t AS to_run, from_id, to_id, count(*) AS customers
+FROM moves JOIN runs r ON r.n = moves.n JOIN runs s ON s.n = moves.n + 1
+GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ from clicklens.operators.relational import filter_epoch_range, filter_values
 from clicklens.plans.common import (
     EVENT_COLUMNS, SESSION_COLUMNS, EventSpec, distinct_hit_values, distinct_hits, load,
 )
+from clicklens.session import scratch_path
 from clicklens.sources.delimited import (
     FEED_COLUMN_IDS, parse_delimited, scan_delimited, select_coded_columns, union_shards,
 )
@@ -69,6 +70,21 @@ def run_event_count_job(spark: SparkSession, lines: DataFrame, out: str, run_id:
     return counts
 
 
+def read_event_series(spark: SparkSession, out: str, run_id: str) -> DataFrame:
+    """The records one run of the event job wrote: ``serie`` and its (label, count) points."""
+    written = spark.read.schema("serie string, data array<array<string>>").json(
+        f"{out.rstrip('/')}/event_counts-{run_id}")
+    return written.select("serie", F.transform("data", lambda p: F.struct(
+        p[0].alias("label"), p[1].cast("bigint").alias("count"))).alias("data"))
+
+
+def written_event_series(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly registration series as the event job writes them, read back."""
+    out = scratch_path(spark, "event-series")
+    run_event_count_job(spark, load(spark, root, "feed_lines"), out, "all")
+    return read_event_series(spark, out, "all")
+
+
 def feed_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly unique-session counts of registration outcomes from the coded feed files."""
     counts = event_counts(load(spark, root, "feed_lines"))

@@ -1,12 +1,13 @@
 """Jobs over the daily web-server logs (``daily_log_lines``): visitors and the device split.
 
 The device split classifies each line as mobile or desktop and writes one comma-separated
-output per prefix, device and day; a rerun of a day replaces only that day's outputs
-(dynamic partition overwrite).
+output per prefix, device and day; a rerun of a day replaces only that day's outputs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from clicklens.functions.dates import date_text_to_epoch
 from clicklens.functions.text import tsv_line_to_csv
 from clicklens.operators.relational import first_rows
 from clicklens.plans.common import load
+from clicklens.session import scratch_path
 from clicklens.sources.daily_logs import (
     classify_device, log_day, log_fields, log_prefix, select_daily_files, visitor_id,
 )
@@ -36,17 +38,41 @@ def write_device_split(lines: DataFrame, out: str, start: str = SPLIT_START,
                        end: str = SPLIT_END) -> None:
     """Write the split as escaped comma-separated text per prefix, device and day.
 
-    Output folders are ``prefix=<p>/device=<d>/day=<yyyy-MM-dd>``; only the partitions of
-    the days written are replaced.
+    Each run adds folders ``lines/run=<time>/prefix=<p>/device=<d>/day=<yyyy-MM-dd>`` and then
+    records the days it covers in ``days``. :func:`read_device_split` takes every day from the
+    last run that covers it, so a rerun replaces all of a day's outputs, even those of a device
+    that no longer occurs, and a run that stopped halfway replaces none.
     """
-    picked = select_daily_files(lines, start, end)
+    run = dt.datetime.now(dt.timezone.utc).strftime("run-%Y%m%dT%H%M%S.%f")
+    picked = select_daily_files(lines, start, end).withColumn("prefix", log_prefix("log_file"))
     salt = F.pmod(F.xxhash64("log_file", "line_no"), F.lit(WRITE_SPREAD))
-    rows = picked.select(log_prefix("log_file").alias("prefix"),
-                         classify_device().alias("device"), "day",
-                         tsv_line_to_csv("line").alias("value"), salt.alias("_spread"))
+    rows = picked.select(F.lit(run).alias("run"), "prefix", classify_device().alias("device"),
+                         "day", tsv_line_to_csv("line").alias("value"), salt.alias("_spread"))
     (rows.repartition("prefix", "device", "day", "_spread").drop("_spread")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("prefix", "device", "day").text(out))
+         .write.mode("append").partitionBy("run", "prefix", "device", "day")
+         .option("lineSep", "\n").text(f"{out}/lines"))
+    picked.select(F.lit(run).alias("run"), "prefix", "day").distinct().write.mode(
+        "append").parquet(f"{out}/days")
+
+
+def read_device_split(spark: SparkSession, out: str) -> DataFrame:
+    """The current lines of a written split: ``prefix, device, day, csv_line``."""
+    last = spark.read.parquet(f"{out}/days").groupBy("prefix", "day").agg(
+        F.max("run").alias("run"))
+    lines = spark.read.schema(
+        "value string, run string, prefix string, device string, day date").option(
+        "lineSep", "\n").text(f"{out}/lines")
+    # A file name may be the date alone; an empty folder value is read back as null.
+    lines = lines.withColumn("prefix", F.coalesce("prefix", F.lit("")))
+    return lines.join(last, ["run", "prefix", "day"], "left_semi").select(
+        "prefix", "device", "day", F.col("value").alias("csv_line"))
+
+
+def written_device_split(spark: SparkSession, root: str) -> DataFrame:
+    """The device split of 2017 as written and read back."""
+    out = scratch_path(spark, "device-split")
+    write_device_split(load(spark, root, "daily_log_lines"), out)
+    return read_device_split(spark, out)
 
 
 def device_split_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -178,3 +204,9 @@ SELECT log_file, regexp_extract(log_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})\\.tsv$',
                        AS DATE)::TIMESTAMP) AS BIGINT) AS epoch
 FROM (SELECT DISTINCT log_file FROM daily_log_lines)
 """
+
+WRITTEN_DEVICE_SPLIT_SQL = _SPLIT + """
+SELECT regexp_replace(log_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}\\.tsv$', '') AS prefix, device, day,
+       replace(replace(replace(line, '\\', '\\\\'), ',', '\\,'), chr(9), ',') AS csv_line
+FROM r
+"""

@@ -23,7 +23,7 @@ from clicklens.operators.reports import hierarchy_rollup
 from clicklens.plans.common import EventSpec
 from clicklens.plans.events import event_counts, feed_rejected_lines
 from clicklens.plans.graph import run_friend_count_job
-from clicklens.plans.logs import device_split, write_device_split
+from clicklens.plans.logs import device_split, read_device_split, write_device_split
 from clicklens.sources.objects import archive_status, expand_zip_archives, pending_archives
 from tests.helpers import lines_table, write_tables
 
@@ -146,15 +146,18 @@ def test_device_classification_is_case_sensitive(spark):
 
 def test_device_split_rerun_replaces_only_its_days(spark, tmp_path):
     out = str(tmp_path / "split")
-    two_days = lines_table(spark, {"s_2017-03-01.tsv": ["a\tMobile Web"],
-                                   "s_2017-03-02.tsv": ["b\tDesktop"]}, file_col="log_file")
+    two_days = lines_table(spark, {
+        "s_2017-03-01.tsv": ["a\tMobile Web"],
+        "s_2017-03-02.tsv": ["b\tDesktop", "x\tMobile Web"]}, file_col="log_file")
     write_device_split(two_days, out)
+    # The second day no longer has mobile lines.
     again = lines_table(spark, {"s_2017-03-02.tsv": ["c\tDesktop", "d\tDesktop"]},
                         file_col="log_file")
     write_device_split(again, out)
-    back = spark.read.text(out).select("value", "day").collect()
-    assert sorted((r["value"], str(r["day"])) for r in back) == [
-        ("a,Mobile Web", "2017-03-01"), ("c,Desktop", "2017-03-02"), ("d,Desktop", "2017-03-02")]
+    back = read_device_split(spark, out).collect()
+    assert sorted((r["csv_line"], r["device"], str(r["day"])) for r in back) == [
+        ("a,Mobile Web", "mobile", "2017-03-01"), ("c,Desktop", "desktop", "2017-03-02"),
+        ("d,Desktop", "desktop", "2017-03-02")]
 
 
 def test_archive_candidates_and_markers(spark):
