@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.words import FOLD_ASCII, map_texts
+from clicklens.llm.words import FOLD_ASCII, block_pairs, map_texts
 from clicklens.operators.components import connected_components
 from clicklens.session import scratch_path
 
@@ -129,12 +129,9 @@ def close_fingerprint_links(prints: DataFrame, max_bits: int = 3,
         keyed = keyed.withColumn("tile", F.lit(0))
     else:
         sizes = keyed.groupBy("variant", "rest").count().where(F.col("count") > block)
-        blocks = F.ceil(F.coalesce("count", F.lit(1)) / F.lit(block))
-        own = F.pmod(F.xxhash64("fingerprint"), blocks)
-        tiles = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1),
-                            lambda x: F.least(x, own) * blocks + F.greatest(x, own))
+        tiles = block_pairs(F.col("count"), F.col("fingerprint"), block)
         keyed = keyed.join(sizes, ["variant", "rest"], "left").select(
-            "fingerprint", "variant", "rest", "side", F.explode(tiles).cast("int").alias("tile"))
+            "fingerprint", "variant", "rest", "side", F.explode(tiles).alias("tile"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links_of(table: list[np.ndarray]) -> pa.RecordBatch:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Byte table that puts A-Z in lower case and leaves every other byte, and so every other
 #: character of UTF-8, as it is.
@@ -28,6 +29,18 @@ def map_texts(docs: DataFrame, function, schema) -> DataFrame:
     return docs.mapInArrow(function, schema)
 
 
+def block_pairs(count: Column, member: Column, block: int) -> Column:
+    """The tiles of a group in which ``member`` must appear to meet every other member once.
+
+    The group's ``count`` members are dealt into blocks of about ``block`` by a hash, and each
+    tile holds two blocks. A group of one block, or of unknown (null) size, is one tile.
+    """
+    blocks = F.ceil(F.coalesce(count, F.lit(1)) / F.lit(block))
+    own = F.pmod(F.xxhash64(member), blocks)
+    return F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1),
+                       lambda x: F.least(x, own) * blocks + F.greatest(x, own))
+
+
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 19
 _BYTE_CODES = np.random.default_rng(2024).integers(1, 1 << 63, 256, np.uint64)[

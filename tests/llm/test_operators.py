@@ -22,8 +22,11 @@ from clicklens.llm.packing import byte_bpe_encoder, near_equal_windows, pack_seq
 from clicklens.llm.personal_data import find_personal_data, redact_personal_data
 from clicklens.llm.quality import fit_quality_model, quality_scores
 from clicklens.llm.repeated_passages import repeated_passages
-from clicklens.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from clicklens.llm.simhash import (
+    close_fingerprint_links, drop_near_duplicates, near_duplicate_groups,
+)
 from clicklens.llm.toxicity import fit_toxicity_index, reject_toxic, toxicity_scores
+from clicklens.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, score double, word string"
 
@@ -224,6 +227,32 @@ def test_repeated_passages_are_found_and_other_texts_left_alone(spark):
     assert all(len(texts[r.doc_id][r.start:r.end].split()) == r.n_words for r in rows)
 
 
+def test_groups_dealt_out_in_blocks_lose_no_link(spark):
+    rng = random.Random(10)
+    passage = ["".join(rng.choices("abcdefghijkl", k=6)) for _ in range(60)]
+    copies = []
+    for i in range(60):
+        changed = list(passage)
+        changed[i] = f"x{i}"
+        copies.append(" ".join(changed))
+    docs = _docs(spark, copies)
+
+    def found(**options):
+        rows = repeated_passages(docs, similarity=0.6, **options).collect()
+        return sorted((r.doc_id, r.start, r.end, r.passage_id, r.keep) for r in rows)
+
+    assert found(block=7) == found()
+
+    prints = [1 << rng.randrange(20) | 1 << rng.randrange(20) for _ in range(200)]
+    table = spark.createDataFrame([(p,) for p in set(prints)], "fingerprint long")
+
+    def groups(block):
+        links = close_fingerprint_links(table, max_bits=3, block=block)
+        return sorted(connected_components(links, "a", "b").collect())
+
+    assert groups(9) == groups(20_000)
+
+
 def test_lexicon_fingerprints_tell_shared_halves_from_other_texts(spark):
     rng = random.Random(6)
     halves = [_words(rng, 150, 20_000) for _ in range(60)]
