@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from clicklens.session import scratch_path
 
-#: Lexicon parts that make up a fingerprint, and the share of the lexicon in each (1 in so many).
-PARTS, PART_OF = 32, 256
+#: Random parts into which the lexicon falls. With so many, a part has few terms of any one
+#: text, and an edit leaves most parts of the text as they were.
+PARTS = 256
 
 #: Stands in a fingerprint for a part of which the text has no term.
-NO_TERMS = "...."
+NO_TERMS = "0000"
 
 
 def _terms(text: Column) -> Column:
@@ -21,65 +22,56 @@ def _terms(text: Column) -> Column:
                                          lambda w: F.xxhash64(w)))
 
 
-def _in_parts(terms: Column) -> Column:
-    return F.filter(terms, lambda t: F.pmod(t, F.lit(PART_OF)) < PARTS)
-
-
 def fit_lexicon(docs: DataFrame, min_docs: int = 2, max_share: float = 0.1) -> DataFrame:
     """The terms (as hashes) within a band of inverse document frequency over all of ``docs``.
 
-    They occur in at least ``min_docs`` documents and at most ``max_share`` of all. Only terms
-    that belong to a part of the lexicon are counted.
+    They occur in at least ``min_docs`` documents and at most ``max_share`` of all.
     """
     most = docs.count() * max_share
-    return (docs.select(F.explode(_in_parts(_terms(F.col("text")))).alias("term"))
-            .groupBy("term").count()
-            .where(F.col("count").between(min_docs, max(most, min_docs))).select("term"))
+    path = scratch_path(docs.sparkSession, "lexicon")
+    (docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+     .where(F.col("count").between(min_docs, max(most, min_docs))).select("term")
+     .write.parquet(path))
+    # Read back, its size is known, and a join can send a small lexicon to the texts.
+    return docs.sparkSession.read.parquet(path)
 
 
 def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The rows of ``docs`` with a ``fingerprint`` in place of ``text``.
 
-    Each term belongs to at most one of 32 random parts of the lexicon, by its hash. A
-    fingerprint has 33 fields of four characters: for each part, a hash of the text's sorted
-    terms in it, and at last a hash of all sorted terms of the text, in the lexicon or not.
-    Equal texts have equal fingerprints; null and empty texts have that of no terms.
+    Each term of the lexicon belongs to one of 256 random parts, by its hash. A fingerprint has
+    257 fields of four characters: for each part, a hash of the set of the text's terms in it,
+    and at last a hash of all terms of the text, in the lexicon or not. Equal texts have equal
+    fingerprints; null and empty texts have that of no terms.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "terms")
-    terms = _terms(F.col("text"))
-    named = F.transform(F.array(terms), lambda t: F.struct(
-        _in_parts(t).alias("terms"), F.xxhash64(F.array_sort(t)).alias("whole")))[0]
     others = [c for c in docs.columns if c != "text"]
-    docs.select(*others, named.alias("_t")).select(
-        *others, "_t.*", F.monotonically_increasing_id().alias("_row")).write.parquet(path)
-    stored = spark.read.parquet(path)
-    part = F.pmod("term", F.lit(PART_OF)).cast("int")
-    fields = (stored.select("_row", F.explode("terms").alias("term"))
-              .join(lexicon, "term").groupBy("_row")
-              .agg(F.array_sort(F.collect_list(F.struct(part.alias("part"), "term")))
-                   .alias("found")))
-
-    def shown(number: Column) -> Column:
-        own = F.filter("found", lambda f: f["part"] == number)
-        return F.when(F.size(own) > 0, _four_digits(F.xxhash64(own))).otherwise(NO_TERMS)
-
-    parts = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), shown), "")
-    return stored.join(fields, "_row", "left").select(*others, F.concat(
-        parts, _four_digits(F.col("whole"))).alias("fingerprint"))
-
-
-def _four_digits(number: Column) -> Column:
-    return F.lower(F.lpad(F.hex(number.bitwiseAND(F.lit(0xFFFF))), 4, "0"))
+    whole = F.transform(F.array(_terms(F.col("text"))), lambda t: F.struct(
+        t.alias("terms"), F.xxhash64(F.array_sort(t)).alias("whole")))[0]
+    found = (docs.select(*others, F.monotonically_increasing_id().alias("_row"),
+                         whole.alias("_t"))
+             .select(*others, "_row", F.col("_t.whole").alias("_whole"),
+                     F.explode_outer("_t.terms").alias("_term"))
+             .join(lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_known")),
+                   "_term", "left"))
+    # Four fields fill a number, and exclusive or adds a term to its field in any order.
+    part = F.pmod("_term", F.lit(PARTS)).cast("int")
+    digits = F.xxhash64("_term").bitwiseAND(F.lit(0xFFFF))
+    place = F.when(F.col("_known"), F.floor(part / 4).cast("int"))
+    bits = F.call_function("shiftleft", digits, (3 - part % 4) * 16)
+    numbers = [F.bit_xor(F.when(F.col("_place") == i, F.col("_bits"))).alias(f"_n{i}")
+               for i in range(PARTS // 4)]
+    fields = [F.lpad(F.hex(F.coalesce(f"_n{i}", F.lit(0))), 16, "0") for i in range(PARTS // 4)]
+    return (found.select(*others, "_row", "_whole", place.alias("_place"), bits.alias("_bits"))
+            .groupBy(*others, "_row", "_whole").agg(*numbers)
+            .select(*others, F.lower(F.concat(*fields, F.lpad(F.hex(
+                F.col("_whole").bitwiseAND(F.lit(0xFFFF))), 4, "0"))).alias("fingerprint")))
 
 
 def fingerprint_likeness(a: str, b: str) -> Column:
     """The share of fields in which two fingerprint columns agree, of those that either has."""
-    places = F.sequence(F.lit(0), F.lit(PARTS))
-
-    def field(column: str, i: Column) -> Column:
-        return F.substring(F.col(column), i * 4 + 1, F.lit(4))
+    def fields(column: str) -> Column:
+        return F.regexp_extract_all(column, F.lit(".{4}"), F.lit(0))
 
-    used = F.filter(places, lambda i: (field(a, i) != NO_TERMS) | (field(b, i) != NO_TERMS))
-    equal = F.filter(used, lambda i: field(a, i) == field(b, i))
-    return F.size(equal) / F.size(used)
+    equal = F.filter(F.zip_with(fields(a), fields(b), lambda x, y: F.when(
+        (x != NO_TERMS) | (y != NO_TERMS), x == y)), lambda e: e.isNotNull())
+    return F.size(F.filter(equal, lambda e: e)) / F.size(equal)

@@ -270,6 +270,17 @@ def test_lexicon_fingerprints_tell_shared_halves_from_other_texts(spark):
     assert near > 0.15 and far < 0.05 and same == 1.0
 
 
+def test_short_texts_keep_their_likeness_after_an_edit(spark):
+    texts = [[f"t{i}x{j}" for j in range(8)] for i in range(60)]
+    docs = _docs(spark, [" ".join(t) for t in texts] * 2)
+    edited = _docs(spark, [" ".join([*t[:7], "other"]) for t in texts])
+    lexicon = fit_lexicon(docs)
+    pairs = lexicon_fingerprints(docs.where("doc_id < 60"), lexicon).select(
+        "doc_id", F.col("fingerprint").alias("a")).join(lexicon_fingerprints(
+            edited, lexicon).select("doc_id", F.col("fingerprint").alias("b")), "doc_id")
+    assert pairs.select(F.min(fingerprint_likeness("a", "b"))).first()[0] > 0.5
+
+
 def test_empty_tables_give_no_rows(spark):
     none = _docs(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
