@@ -25,15 +25,32 @@ def _terms(text: Column) -> Column:
 def fit_lexicon(docs: DataFrame, min_docs: int = 2, max_share: float = 0.1) -> DataFrame:
     """The terms (as hashes) within a band of inverse document frequency over all of ``docs``.
 
-    They occur in at least ``min_docs`` documents and at most ``max_share`` of all.
+    They occur in at least ``min_docs`` documents and at most ``max_share`` of the different
+    ones. Near copies mostly share their terms of the three smallest hashes, and texts that do
+    count as one there; so a large group of copies doesn't make its words common ones.
     """
-    most = docs.count() * max_share
-    path = scratch_path(docs.sparkSession, "lexicon")
-    (docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-     .where(F.col("count").between(min_docs, max(most, min_docs))).select("term")
-     .write.parquet(path))
-    # Read back, its size is known, and a join can send a small lexicon to the texts.
-    return docs.sparkSession.read.parquet(path)
+    spark = docs.sparkSession
+    terms = _terms(F.col("text"))
+    kind = F.xxhash64(F.slice(F.array_sort(terms), 1, 3))
+    most = max(docs.select(kind).distinct().count() * max_share, min_docs)
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        # Read back, its size is known, and a join can send a small table to the texts.
+        path = scratch_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    counts = stored(docs.select(F.explode(terms).alias("term")).groupBy("term").count()
+                    .where(F.col("count") >= min_docs), "term_counts")
+    frequent = stored(counts.where(F.col("count") > most).select("term"), "frequent_terms")
+    # One struct holds both, or the kind would be worked out anew for each term.
+    both = F.transform(F.array(terms), lambda t: F.struct(
+        t.alias("terms"), F.xxhash64(F.slice(F.array_sort(t), 1, 3)).alias("kind")))[0]
+    common = (docs.select(both.alias("_t"))
+              .select(F.col("_t.kind").alias("kind"), F.explode("_t.terms").alias("term"))
+              .join(frequent, "term").groupBy("term").agg(F.count_distinct("kind").alias("n"))
+              .where(F.col("n") > most))
+    return stored(counts.join(common, "term", "left_anti").select("term"), "lexicon")
 
 
 def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -281,6 +281,22 @@ def test_short_texts_keep_their_likeness_after_an_edit(spark):
     assert pairs.select(F.min(fingerprint_likeness("a", "b"))).first()[0] > 0.5
 
 
+def test_many_near_copies_keep_their_terms_in_the_lexicon(spark):
+    rng = random.Random(12)
+    copied = [f"c{i}" for i in range(80)]
+    texts = [" ".join(["the", *copied[:i], f"new{i}", *copied[i + 1:]]) for i in range(40)]
+    texts += [" ".join(["the", *_words(rng, 80, 20_000)]) for _ in range(80)]
+    docs = _docs(spark, texts)
+    lexicon = fit_lexicon(docs)
+    words = spark.createDataFrame([(w,) for w in ["the", *copied]], "w string")
+    kept = words.join(lexicon, F.xxhash64("w") == F.col("term")).select("w").collect()
+    assert {r.w for r in kept} == set(copied)
+    found = {r.doc_id: r.fingerprint for r in lexicon_fingerprints(docs, lexicon).collect()}
+    pairs = spark.createDataFrame([(found[i], found[i + 1]) for i in range(39)],
+                                  "a string, b string")
+    assert pairs.select(F.min(fingerprint_likeness("a", "b"))).first()[0] > 0.8
+
+
 def test_empty_tables_give_no_rows(spark):
     none = _docs(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
