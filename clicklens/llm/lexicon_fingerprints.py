@@ -14,6 +14,10 @@ PARTS = 256
 #: Stands in a fingerprint for a part of which the text has no term.
 NO_TERMS = "0000"
 
+#: A lexicon of up to so many terms (some 100 MB) is sent to the texts; otherwise the terms of
+#: all texts are shuffled to it.
+SENT_TERMS = 2_000_000
+
 
 def _terms(text: Column) -> Column:
     """Hashes of the distinct words (runs of letters and digits, in lower case) of a text."""
@@ -64,12 +68,14 @@ def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     whole = F.transform(F.array(_terms(F.col("text"))), lambda t: F.struct(
         t.alias("terms"), F.xxhash64(F.array_sort(t)).alias("whole")))[0]
+    known = lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_known"))
+    if lexicon.count() <= SENT_TERMS:
+        known = F.broadcast(known)
     found = (docs.select(*others, F.monotonically_increasing_id().alias("_row"),
                          whole.alias("_t"))
              .select(*others, "_row", F.col("_t.whole").alias("_whole"),
                      F.explode_outer("_t.terms").alias("_term"))
-             .join(lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_known")),
-                   "_term", "left"))
+             .join(known, "_term", "left"))
     # Four fields fill a number, and exclusive or adds a term to its field in any order.
     part = F.pmod("_term", F.lit(PARTS)).cast("int")
     digits = F.xxhash64("_term").bitwiseAND(F.lit(0xFFFF))
