@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.decontamination import benchmark_matches
+from clicklens.llm.importance_resampling import resample_towards
 from clicklens.llm.language_model import bigram_scores, fit_bigram_model
+from clicklens.llm.license_scan import scan_licenses
 from clicklens.llm.packing import pack_sequences
 from clicklens.llm.personal_data import PATTERNS, find_personal_data
 from clicklens.llm.quality import fit_quality_model, quality_scores
@@ -102,3 +104,24 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Words, plain license phrases and licenses of every document."""
+    def listed(labels: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    starts = F.transform("phrases", lambda p: p["start"].cast("bigint"))
+    plain = F.transform("phrases", lambda p: p["label"])
+    every = F.concat(plain, F.transform("licenses", lambda d: d["label"]))
+    return scan_licenses(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        listed(plain).alias("base_labels"), listed(every).alias("labels"), "score")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A draw of 5% of the documents, those like ``benchmark`` likeliest, with every weight."""
+    return resample_towards(read_table(spark, root, "documents"),
+                            read_table(spark, root, "benchmark"), percent=5).select(
+        "doc_id", "n_features", "weight", "score", "rank")
