@@ -1,4 +1,4 @@
-"""Clustering of feature vectors: k-means (MLlib), its elbow sweep, and DBSCAN.
+"""Clustering of categorical codes: k-means (MLlib), its elbow sweep, and dense vectors.
 
 Categorical data repeats heavily, so every clustering first collapses equal vectors into
 one weighted point. The weighted table is bounded by the number of distinct vectors, not by
@@ -7,7 +7,6 @@ the number of rows; k-means fits on it with MLlib's ``weightCol``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.numeric import min_squared_distance
-from clicklens.operators.components import connected_components
 from clicklens.operators.relational import add_row_number
 
 #: Fixed partition count of the weighted-vector table handed to k-means; a fixed hash
@@ -75,100 +73,3 @@ def label_rows(df: DataFrame, clusters: DataFrame, cols: Sequence[str],
     """Attach cluster numbers to rows by their vector; rows of no cluster are noise (0)."""
     joined = df.join(clusters, list(cols), "left")
     return joined.withColumn(cluster_col, F.coalesce(F.col(cluster_col), F.lit(0)).cast("int"))
-
-
-# ---------------------------------------------------------------------------------------
-# General DBSCAN (Ester et al., 1996) on a grid of cells of side eps
-
-def _cell_key(xy: Sequence[str], eps: float) -> list[F.Column]:
-    return [F.floor(F.col(c) / F.lit(eps)).cast("bigint") for c in xy]
-
-
-def dbscan_neighbourhoods(points: DataFrame, coords: Sequence[str], eps: float,
-                          id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Collapse equal points and find all pairs of distinct points within ``eps``.
-
-    Returns ``(nodes, edges)``: ``nodes`` has one row per distinct point with its ``weight``
-    (number of copies), ``min_id`` (smallest id among copies) and ``neighbours`` (weighted
-    count of points within ``eps``, itself included); ``edges`` has ``(a, b)`` node pairs
-    within ``eps`` (both directions, no self pairs). Candidate pairs come only from the
-    3x3 block of grid cells of side ``eps`` around each point (first two coordinates), and
-    every candidate is checked with the full distance, so the result is exact.
-    """
-    grid = list(coords[:2])
-    nodes = points.groupBy(*coords).agg(F.count(F.lit(1)).alias("weight"),
-                                        F.min(id_col).alias("min_id"))
-    nodes = nodes.withColumn("node", F.col("min_id"))
-    cells = _cell_key(grid, eps)
-    nodes = nodes.select("node", "min_id", "weight", *coords,
-                         *[c.alias(f"_g{i}") for i, c in enumerate(cells)]).persist()
-    offsets = F.array(*[F.struct(*[F.lit(d).alias(f"o{i}") for i, d in enumerate(o)])
-                        for o in _offsets(len(grid))])
-    probes = nodes.select(
-        F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in coords],
-        *[F.col(f"_g{i}") for i in range(len(grid))], F.explode(offsets).alias("_o"))
-    probes = probes.select("a", *[f"a_{c}" for c in coords],
-                           *[(F.col(f"_g{i}") + F.col(f"_o.o{i}")).alias(f"_g{i}")
-                             for i in range(len(grid))])
-    other = nodes.select(F.col("node").alias("b"), F.col("weight").alias("b_weight"),
-                         *[F.col(c).alias(f"b_{c}") for c in coords],
-                         *[F.col(f"_g{i}") for i in range(len(grid))])
-    pairs = probes.join(other, [f"_g{i}" for i in range(len(grid))])
-    d2 = sum(((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in coords), F.lit(0.0))
-    close = pairs.where(d2 <= F.lit(eps * eps)).select("a", "b", "b_weight")
-    counted = close.groupBy("a").agg(F.sum("b_weight").alias("neighbours"))
-    nodes = nodes.join(counted, nodes["node"] == counted["a"], "left").select(
-        "node", "min_id", "weight", *coords,
-        F.coalesce(F.col("neighbours"), F.col("weight")).cast("bigint").alias("neighbours"))
-    edges = close.where(F.col("a") != F.col("b")).select("a", "b").persist()
-    return nodes, edges
-
-
-def _offsets(dims: int) -> list[tuple[int, ...]]:
-    if dims == 1:
-        return [(-1,), (0,), (1,)]
-    return [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-
-
-def dbscan(points: DataFrame, coords: Sequence[str], eps: float, min_samples: int,
-           id_col: str = "id") -> DataFrame:
-    """DBSCAN labels and roles: ``id, neighbours, role, cluster`` per input row.
-
-    Core points have at least ``min_samples`` points within ``eps`` (themselves included).
-    Cores within ``eps`` of each other, directly or through other cores, form one cluster;
-    clusters are numbered from 1 by their smallest core id. A non-core point within ``eps``
-    of a core is a border point of the lowest-numbered such cluster; the rest are noise (0).
-    """
-    nodes, edges = dbscan_neighbourhoods(points, coords, eps, id_col)
-    nodes = nodes.withColumn("is_core", F.col("neighbours") >= F.lit(min_samples)).persist()
-    # Cores sharing a cell of side eps / sqrt(d) are within eps of each other, hence in one
-    # cluster; components are found on the graph of such cells (each named by its smallest
-    # core), which is far smaller than the graph of core pairs in dense regions.
-    side = eps / math.sqrt(len(coords))
-    cell = F.array(*[F.floor(F.col(c) / F.lit(side)).cast("bigint") for c in coords])
-    core = nodes.where("is_core").select("node", cell.alias("_cell"))
-    rep = core.groupBy("_cell").agg(F.min("node").alias("rep"))
-    core_rep = core.join(rep, "_cell").select("node", "rep").persist()
-    rep_edges = (edges.join(core_rep.withColumnRenamed("node", "a").withColumnRenamed("rep", "ra"),
-                            "a")
-                 .join(core_rep.withColumnRenamed("node", "b").withColumnRenamed("rep", "rb"), "b")
-                 .where(F.col("ra") != F.col("rb"))
-                 .select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct().persist())
-    linked = connected_components(rep_edges, "a", "b")
-    comp = rep.select(F.col("rep").alias("node")).join(linked, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("label"))
-    numbers = number_in_order(comp.select("label").distinct(), ["label"], "cluster")
-    core_cluster = (core_rep.join(comp.withColumnRenamed("node", "rep"), "rep")
-                    .join(numbers, "label").select("node", "cluster"))
-    border = (edges.join(core_cluster.withColumnRenamed("node", "b"), "b")
-              .groupBy("a").agg(F.min("cluster").alias("border_cluster"))
-              .withColumnRenamed("a", "node"))
-    labelled = (nodes.join(core_cluster, "node", "left").join(border, "node", "left"))
-    cluster = F.when(F.col("is_core"), F.col("cluster")).otherwise(
-        F.coalesce(F.col("border_cluster"), F.lit(0)))
-    role = (F.when(F.col("is_core"), F.lit("core"))
-            .when(F.col("border_cluster").isNotNull(), F.lit("border")).otherwise(F.lit("noise")))
-    per_node = labelled.select(*coords, "neighbours", role.alias("role"),
-                               cluster.cast("int").alias("cluster"))
-    return points.select(id_col, *coords).join(per_node, list(coords)).select(
-        id_col, "neighbours", "role", "cluster")

@@ -42,7 +42,7 @@ def _write_round(spark: SparkSession, edges: DataFrame) -> tuple[DataFrame, tupl
     """Store one round's edges; return them with their number and an order-free checksum."""
     path = scratch_path(spark, "components")
     edges.write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(edges.schema).parquet(path)
     count, checksum = stored.agg(
         F.count(F.lit(1)),
         F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")), F.lit(0))).first()

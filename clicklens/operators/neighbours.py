@@ -1,12 +1,13 @@
 """Exact k-nearest-neighbour search without an all-pairs join.
 
-The training points are partitioned into cells around a few pivots (the training rows with
-the smallest hash of their id). Each query first scans its own cell to get an upper bound
-``r`` on its k-th neighbour distance, then visits only the cells whose pivot distance minus
-the cell radius is at most ``r`` (triangle inequality), and keeps the k nearest candidates
-by (distance, id). The result equals brute force; the work is the pairs inside visited
-cells, not all pairs. Distances are computed in Arrow batches with NumPy, per bounded
-block of queries and training rows.
+The training points are partitioned into cells around pivots (the training rows with the
+smallest hash of their id), and the pivots into branches, so that placing a row compares it with
+the branches and one branch's pivots only. Each query first scans its own cell to get an upper
+bound on its k-th neighbour distance, then visits only the cells whose pivot distance minus the
+cell radius is within the bound (triangle inequality), and keeps the k nearest candidates by
+(distance, id). In a cell, compressed vectors rule out most pairs before any exact distance. The
+result equals brute force. Rows store no distance to any pivot, and no block of queries and
+training rows grows with the data.
 """
 
 from __future__ import annotations
@@ -28,32 +29,106 @@ _SLACK = 1e-7
 _PAIR_SCHEMA = "_qid {qtype}, _tid bigint, _d double"
 
 
-def _pivot_distances(pivots: np.ndarray):
-    sq = (pivots * pivots).sum(axis=1)
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    d2 = (a * a).sum(axis=1)[:, None] - 2.0 * (a @ b.T) + (b * b).sum(axis=1)
+    return np.sqrt(np.clip(d2, 0.0, None))
 
-    @F.pandas_udf("array<double>")
-    def distances(vecs: pd.Series) -> pd.Series:
-        if len(vecs) == 0:
-            return pd.Series([], dtype=object)
-        m = np.stack(vecs.to_numpy()).astype(np.float64)
-        d2 = (m * m).sum(axis=1)[:, None] - 2.0 * (m @ pivots.T) + sq[None, :]
-        d = np.sqrt(np.clip(d2, 0.0, None))
-        return pd.Series(list(d))
 
-    return distances
+class _PivotTree:
+    """Pivots in branches around a few of them, so a vector meets only the branches it needs.
 
+    A cell holds the vectors of one pivot. ``radii`` are the cells' and the branches' greatest
+    distances to their pivots.
+    """
 
-def _argmin(arr: Column) -> Column:
-    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+    def __init__(self, pivots: np.ndarray):
+        self.pivots = pivots
+        tops = pivots[:max(1, math.isqrt(len(pivots)))]
+        nearest = _distances(pivots, tops).argmin(axis=1)
+        used = np.unique(nearest)
+        self.tops = tops[used]
+        self.branches = [np.flatnonzero(nearest == top) for top in used]
+        self.size = np.sqrt((pivots * pivots).sum(axis=1)).max()
+        self.radii = np.full(len(pivots), -np.inf), np.full(len(used), -np.inf)
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The nearest cell in the nearest branch, and the distances to both pivots."""
+        to_top = _distances(vectors, self.tops)
+        nearest = to_top.argmin(axis=1)
+        cell, away = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        for branch in np.unique(nearest):
+            rows = nearest == branch
+            to_pivot = _distances(vectors[rows], self.pivots[self.branches[branch]])
+            cell[rows] = self.branches[branch][to_pivot.argmin(axis=1)]
+            away[rows] = to_pivot.min(axis=1)
+        return cell, away, to_top.min(axis=1)
+
+    def measure(self, cell: int, away: float, from_top: float) -> None:
+        """Widen a cell and its branch to vectors at these distances."""
+        self.radii[0][cell] = away
+        branch = next(i for i, b in enumerate(self.branches) if cell in b)
+        self.radii[1][branch] = max(self.radii[1][branch], from_top)
+
+    def within(self, vectors: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """For each vector, the cells that may hold others at most ``bounds`` away."""
+        slack = _SLACK * (1.0 + self.size + np.sqrt((vectors * vectors).sum(axis=1)))
+        reach = bounds + slack
+        open_branches = _distances(vectors, self.tops) - self.radii[1] <= reach[:, None]
+        rows, cells = [], []
+        for branch, members in enumerate(self.branches):
+            some = np.flatnonzero(open_branches[:, branch])
+            row, cell = np.nonzero(_distances(vectors[some], self.pivots[members])
+                                   - self.radii[0][members] <= reach[some, None])
+            rows.append(some[row])
+            cells.append(members[cell])
+        rows, cells = np.concatenate(rows), np.concatenate(cells)
+        order = np.argsort(rows, kind="stable")
+        return np.split(cells[order], np.cumsum(np.bincount(rows, minlength=len(vectors)))[:-1])
+
+    def nearest(self, vectors: np.ndarray, count: int) -> list[np.ndarray]:
+        """About the ``count`` nearest cells, from the nearest branches that hold as many."""
+        out = []
+        for vector, order in zip(vectors, _distances(vectors, self.tops).argsort(axis=1),
+                                 strict=True):
+            cells = np.concatenate([self.branches[b] for b in order[:count + 1]])
+            away = _distances(vector[None], self.pivots[cells])[0]
+            out.append(cells[np.argsort(away, kind="stable")[:count]])
+        return out
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
+def may_be_nearest(queries: np.ndarray, train: np.ndarray, k: int, bounds: np.ndarray,
+                   barred: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, training row) that may be among a query's ``k`` nearest within ``bounds``.
+
+    Vectors are compressed to single precision, whose greatest possible error is known. A pair is
+    discarded when even its least possible distance exceeds the greatest possible one of ``k``
+    others, so exact distances are needed for few pairs beyond the ``k`` and their ties.
+    """
+    scale = max(np.abs(queries).max(initial=0.0), np.abs(train).max(initial=0.0)) or 1.0
+    q, t = queries / scale, train / scale
+    q2, t2 = (q * q).sum(axis=1), (t * t).sum(axis=1)
+    sizes = q2[:, None] + t2
+    rough = sizes - 2.0 * (q.astype(np.float32) @ t.astype(np.float32).T)
+    error = (q.shape[1] + 8) * 2.0**-23 * sizes
+    if barred is not None:
+        rough[barred] = np.inf
+    k = min(k, len(t))
+    kth = np.partition(rough + error, k - 1, axis=1)[:, k - 1]
+    most = np.minimum(kth, (bounds / scale) ** 2)
+    return np.nonzero((rough - error <= most[:, None]) & np.isfinite(rough))
 
 
 def _score_blocks(k: int, exclude_self: bool):
     """Cogroup function: exact distances of one block of queries to one block of training
     rows, keeping each query's k nearest (distance, id) within the block.
 
-    Squared differences are summed coordinate by coordinate, in order, over the whole
-    query-by-training matrix, so equal vectors give bit-equal distances and ties are decided
-    by training id exactly as a brute-force scan would.
+    Pairs that :func:`may_be_nearest` leaves get an exact distance. Squared differences are
+    summed coordinate by coordinate, in order, so equal vectors give bit-equal distances and ties
+    are decided by training id exactly as a brute-force scan would.
     """
 
     def empty() -> pd.DataFrame:
@@ -68,26 +143,22 @@ def _score_blocks(k: int, exclude_self: bool):
                           for i in range(0, len(qdf), BLOCK_ROWS)])
 
     def score_part(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
-        tv = np.stack(tdf["_tv"].to_numpy()).astype(np.float64)
-        tid = tdf["_tid"].to_numpy(dtype=np.int64)
-        qv = np.stack(qdf["_qv"].to_numpy()).astype(np.float64)
-        qids = qdf["_qid"].to_numpy()
-        acc = np.zeros((len(qv), len(tv)))
-        for j in range(tv.shape[1]):
-            diff = qv[:, j][:, None] - tv[:, j][None, :]
-            acc += diff * diff
-        dist = np.sqrt(acc)
-        if exclude_self:
-            dist[qids[:, None] == tid[None, :]] = np.inf
+        tv, qv = _matrix(tdf["_tv"]), _matrix(qdf["_qv"])
+        tid, qids = tdf["_tid"].to_numpy(dtype=np.int64), qdf["_qid"].to_numpy()
+        bounds = np.full(len(qv), np.inf)
         if "_bound" in qdf:
-            b = qdf["_bound"].to_numpy(dtype=np.float64)[:, None]
-            dist[dist > b + _SLACK * (1.0 + b)] = np.inf
-        kk = min(k, dist.shape[1])
-        kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-        rows, cols = np.nonzero((dist <= kth[:, None]) & np.isfinite(dist))
+            bounds = qdf["_bound"].to_numpy(dtype=np.float64)
+            bounds = bounds + _SLACK * (1.0 + bounds)
+        rows, cols = may_be_nearest(qv, tv, k, bounds,
+                                    qids[:, None] == tid if exclude_self else None)
         if len(rows) == 0:
             return empty()
-        out = pd.DataFrame({"_qid": qids[rows], "_tid": tid[cols], "_d": dist[rows, cols],
+        squares = np.zeros(len(rows))
+        for j in range(tv.shape[1]):
+            diff = qv[rows, j] - tv[cols, j]
+            squares += diff * diff
+        dist = np.sqrt(squares)
+        out = pd.DataFrame({"_qid": qids[rows], "_tid": tid[cols], "_d": dist,
                             "_row": rows})
         out = out.sort_values(["_row", "_d", "_tid"], kind="stable")
         out = out[out.groupby("_row").cumcount() < k]
@@ -110,28 +181,57 @@ class _PivotCells:
         p = max(1, min(math.isqrt(self.n), math.ceil(self.n / CELL_TARGET)))
         pivot_rows = (train.orderBy(F.xxhash64(F.col("_tid")), F.col("_tid")).limit(p)
                       .select("_tv").collect())
-        pivots = np.array([r[0] for r in pivot_rows], dtype=np.float64)
-        self.p = len(pivots)
-        self.dist_udf = _pivot_distances(pivots)
-        cells = train.withColumn("_pd", self.dist_udf(F.col("_tv")))
-        cells = cells.select("_tid", "_tv", _argmin(F.col("_pd")).alias("_cell"),
-                             F.array_min("_pd").alias("_r")).persist()
-        stats = {r["_cell"]: (float(r["_rad"]), max(1, math.ceil(r["_n"] / BLOCK_ROWS)))
-                 for r in cells.groupBy("_cell").agg(F.max("_r").alias("_rad"),
-                                                     F.count(F.lit(1)).alias("_n")).collect()}
-        self.radii = F.array(*[F.lit(stats[c][0] if c in stats else -math.inf)
-                               for c in range(self.p)])
-        self.blocks = F.array(*[F.lit(stats[c][1] if c in stats else 0) for c in range(self.p)])
+        self.tree = tree = _PivotTree(np.array([r[0] for r in pivot_rows], dtype=np.float64))
+        self.p = len(tree.pivots)
+
+        @F.pandas_udf("cell int, away double, from_top double")
+        def place(vecs: pd.Series) -> pd.DataFrame:
+            columns = tree.place(_matrix(vecs)) if len(vecs) else ([], [], [])
+            return pd.DataFrame(dict(zip(["cell", "away", "from_top"], columns, strict=True)))
+
+        self.place = place
+        cells = train.withColumn("_at", place("_tv")).select(
+            "_tid", "_tv", F.col("_at.cell").alias("_cell"), "_at.away", "_at.from_top").persist()
+        blocks = [0] * self.p
+        for r in cells.groupBy("_cell").agg(F.max("away"), F.max("from_top"),
+                                            F.count(F.lit(1))).collect():
+            tree.measure(*r[:3])
+            blocks[r[0]] = math.ceil(r[3] / BLOCK_ROWS)
+        self.blocks = F.array(*map(F.lit, blocks))
         # Rows of a cell are spread over its blocks by a hash of their id, so a crowded cell
         # is split without sorting it in one task.
-        self.cells = cells.withColumn(
+        self.cells = cells.drop("away", "from_top").withColumn(
             "_blk", F.pmod(F.xxhash64("_tid"), F.get(self.blocks, F.col("_cell"))).cast("int"))
 
     def queries(self, queries: DataFrame, qid: str, vec: str) -> DataFrame:
         q = queries.where(F.col(vec).isNotNull()).select(
             F.col(qid).alias("_qid"), F.col(vec).cast("array<double>").alias("_qv"))
-        return q.withColumn("_qd", self.dist_udf(F.col("_qv"))).withColumn(
-            "_home", _argmin(F.col("_qd"))).persist()
+        return q.persist()
+
+    def home(self) -> Column:
+        """The one cell of each query that is searched first."""
+        return F.array(self.place("_qv")["cell"])
+
+    def within_bound(self) -> Column:
+        """The cells that may hold a training row within each query's ``_bound``."""
+        tree = self.tree
+
+        @F.pandas_udf("array<int>")
+        def within(vecs: pd.Series, bounds: pd.Series) -> pd.Series:
+            return pd.Series(tree.within(_matrix(vecs), bounds.to_numpy()) if len(vecs) else [],
+                             dtype=object)
+
+        return within("_qv", "_bound")
+
+    def nearest_cells(self, count: int) -> Column:
+        """About the ``count`` cells nearest to each query."""
+        tree = self.tree
+
+        @F.pandas_udf("array<int>")
+        def nearest(vecs: pd.Series) -> pd.Series:
+            return pd.Series(tree.nearest(_matrix(vecs), count) if len(vecs) else [], dtype=object)
+
+        return nearest("_qv")
 
     def nearest(self, queries: DataFrame, cells: Column, keep: int, exclude_self: bool,
                 qtype: str) -> DataFrame:
@@ -140,7 +240,7 @@ class _PivotCells:
         A cell's training rows are copied once for about every ``QUERY_ROWS`` queries that
         visit it, and not at all if none does.
         """
-        queries = queries.select("*", cells.alias("_cells")).drop("_qd", "_home").persist()
+        queries = queries.select("*", cells.alias("_cells")).persist()
         visits = {r["_cell"]: r["n"] for r in queries.select(F.explode("_cells").alias("_cell"))
                   .groupBy("_cell").agg(F.count(F.lit(1)).alias("n")).collect()}
         chunks = F.array(*[F.lit(math.ceil(visits.get(c, 0) / QUERY_ROWS)).cast("bigint")
@@ -188,14 +288,11 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
     if cells.n == 0:
         return _empty_pairs(train.sparkSession, qid, qtype, tid)
     q = cells.queries(queries, qid, vec)
-    home = cells.nearest(q, F.array("_home"), k, exclude_self, qtype)
+    home = cells.nearest(q, cells.home(), k, exclude_self, qtype)
     bound = home.where(F.col("_rank") == k).select("_qid", F.col("_d").alias("_bound"))
     visit = q.join(bound, "_qid", "left").withColumn(
         "_bound", F.coalesce(F.col("_bound"), F.lit(math.inf)))
-    reach = F.filter(F.sequence(F.lit(0), F.lit(cells.p - 1)), lambda c: (
-        F.get(F.col("_qd"), c) - F.get(cells.radii, c)
-        <= F.col("_bound") + F.lit(_SLACK) * (F.lit(1.0) + F.get(F.col("_qd"), c))))
-    return _named(cells.nearest(visit, reach, k, exclude_self, qtype), qid, tid)
+    return _named(cells.nearest(visit, cells.within_bound(), k, exclude_self, qtype), qid, tid)
 
 
 def approx_knn_pairs(queries: DataFrame, train: DataFrame, k: int, probes: int = 3,
@@ -212,12 +309,8 @@ def approx_knn_pairs(queries: DataFrame, train: DataFrame, k: int, probes: int =
     if cells.n == 0:
         return _empty_pairs(train.sparkSession, qid, qtype, tid)
     q = cells.queries(queries, qid, vec)
-    ranked = F.transform(F.array_sort(F.transform(
-        F.sequence(F.lit(0), F.lit(cells.p - 1)),
-        lambda c: F.struct(F.get(F.col("_qd"), c).alias("d"), c.alias("c")))),
-        lambda s: s["c"])
-    return _named(cells.nearest(q, F.slice(ranked, 1, probes), k, exclude_self, qtype), qid,
-                  tid)
+    return _named(cells.nearest(q, cells.nearest_cells(probes), k, exclude_self, qtype),
+                  qid, tid)
 
 
 def majority_vote(pairs: DataFrame, labels: DataFrame, k: int, qid: str = "qid",

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.operators.clustering import dbscan
-from clicklens.operators.neighbours import knn_pairs
+from clicklens.operators import density
+from clicklens.operators.density import dbscan, density_roles
+from clicklens.operators.neighbours import knn_pairs, may_be_nearest
 from clicklens.plans import clicks, customers, visitors
 from clicklens.plans.common import CAR_FEATURES
 from tests.conftest import data_root
@@ -42,6 +43,19 @@ def test_knn_pairs_equal_brute_force(spark, exclude_self):
     assert by_q == _brute_knn(pts, pts, 7, exclude_self)
 
 
+def test_compressed_bounds_discard_most_pairs():
+    """Of pairs of 64-dimensional vectors under a fifth is left, all true neighbours among them."""
+    rng = np.random.default_rng(2)
+    queries, train = rng.normal(size=(300, 64)), rng.normal(size=(1000, 64)) * 1e3
+    train[:500] = rng.normal(size=(500, 64))
+    train[500:520] = train[:20]
+    exact = ((queries[:, None] - train) ** 2).sum(axis=2)
+    left = np.zeros(exact.shape, bool)
+    left[may_be_nearest(queries, train, 10, np.full(300, np.inf))] = True
+    assert left[exact <= np.sort(exact, axis=1)[:, 9:10]].all()
+    assert left.mean() < 0.2
+
+
 def _brute_dbscan(points, eps, min_samples):
     ids = sorted(points)
     nb = {i: [j for j in ids if math.dist(points[i], points[j]) <= eps] for i in ids}
@@ -71,7 +85,9 @@ def _brute_dbscan(points, eps, min_samples):
     return out, {i: len(nb[i]) for i in ids}
 
 
-def test_dbscan_equals_brute_force(spark):
+@pytest.mark.parametrize("cell_points", [256, 4])
+def test_dbscan_equals_brute_force(spark, monkeypatch, cell_points):
+    monkeypatch.setattr(density, "CELL_POINTS", cell_points)
     rng = random.Random(3)
     pts = {}
     for i in range(600):
@@ -88,6 +104,22 @@ def test_dbscan_equals_brute_force(spark):
     assert {i: n for i, (_, n) in got.items()} == counts
 
 
+def test_density_roles_of_a_crowded_cell(spark):
+    """100,000 points of one cell count each other uncompared; odd rows take no part."""
+    crowd = spark.range(100_000).selectExpr("id", "(id % 317) / 10000 x", "id div 317 / 10000 y")
+    apart = spark.createDataFrame([(-1, 0.05, 0.7), (-2, 9.0, 9.0), (-3, None, 1.0),
+                                   (-4, math.nan, 1.0), (-5, math.inf, 1.0)],
+                                  "id bigint, x double, y double")
+    rows = density_roles(crowd.unionByName(apart), ["x", "y"], 0.7, 1000).groupBy(
+        "neighbours", "role").count().collect()
+    gaps = [((i % 317) / 10000 - 0.05, (i // 317) / 10000 - 0.7) for i in range(100_000)]
+    near = sum(x * x + y * y <= 0.7 * 0.7 for x, y in gaps)
+    assert 1000 < near < 100_000
+    assert sorted(map(tuple, rows)) == sorted([
+        (100_001, "core", near), (100_000, "core", 100_000 - near), (near + 1, "core", 1),
+        (1, "noise", 1)])
+
+
 def _small_hits(spark, n=600, seed=11):
     """Made-up click hits for the test, with repeated deliveries and odd values."""
     rng = random.Random(seed)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.dates import GRAINS, bucket_label, epoch_to_ts, parse_epoch
 from clicklens.functions.text import csv_name, rebase_key, tsv_line_to_csv
-from clicklens.operators.clustering import dbscan, dense_vector_clusters, label_rows
+from clicklens.operators.clustering import dense_vector_clusters, label_rows
+from clicklens.operators.density import dbscan
 from clicklens.operators.customers import customer_monthly, customer_profile
 from clicklens.operators.features import fit_value_indexer, value_codes
 from clicklens.operators.graph import edge_line_errors, friend_counts, parse_edges
