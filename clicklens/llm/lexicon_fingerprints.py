@@ -63,9 +63,13 @@ def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     Each term of the lexicon belongs to one of 256 random parts, by its hash. A fingerprint has
     257 fields of four characters: for each part, a hash of the set of the text's terms in it,
     and at last a hash of all terms of the text, in the lexicon or not. Equal texts have equal
-    fingerprints; null and empty texts have that of no terms.
+    fingerprints; null and empty texts have that of no terms. A column that is already named
+    ``fingerprint`` is replaced.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "fingerprint")]
+    # Maps can't be grouping keys; every row is a group of its own, so any of its values will do.
+    maps = [f.name for f in docs.schema if "map<" in f.dataType.simpleString()]
+    keys = [c for c in others if c not in maps]
     whole = F.transform(F.array(_terms(F.col("text"))), lambda t: F.struct(
         t.alias("terms"), F.xxhash64(F.array_sort(t)).alias("whole")))[0]
     known = lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_known"))
@@ -85,7 +89,7 @@ def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
                for i in range(PARTS // 4)]
     fields = [F.lpad(F.hex(F.coalesce(f"_n{i}", F.lit(0))), 16, "0") for i in range(PARTS // 4)]
     return (found.select(*others, "_row", "_whole", place.alias("_place"), bits.alias("_bits"))
-            .groupBy(*others, "_row", "_whole").agg(*numbers)
+            .groupBy(*keys, "_row", "_whole").agg(*numbers, *[F.first(c).alias(c) for c in maps])
             .select(*others, F.lower(F.concat(*fields, F.lpad(F.hex(
                 F.col("_whole").bitwiseAND(F.lit(0xFFFF))), 4, "0"))).alias("fingerprint")))
 

@@ -16,8 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Separates matches from the text around them; texts that have it get the next character.
-MARK = "\x01"
+from clicklens.llm.spans import MARK, bind, cut_at_matches, running
 
 #: Patterns by kind. Possessive repeats and look-behinds keep their cost in proportion to the
 #: text and change no match.
@@ -29,6 +28,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+#: Characters of a text that are kept together while parts of it are replaced.
+PAGE = 1024
+
 #: Words of 12 characters or more with a digit.
 CODE_WORD = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
 
@@ -57,21 +59,37 @@ def _valid(kind: str, value: Column) -> Column:
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``: their ``start`` and ``end`` in characters, their ``value``
     and the 24 characters ``before`` them."""
-    parts = F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    first = F.struct(F.lit(0).alias("place"), F.lit(False).alias("inside"),
-                     F.lit("").alias("before"), none.alias("found"))
+    def places(parts: Column) -> Column:
+        ends = running(F.transform(parts, F.length), lambda a, b: a + b)
+        return bind(ends, lambda ends: F.filter(F.transform(parts, lambda part, i: F.when(
+            i % 2 == 1, F.struct(
+                F.get(ends, i - 1).alias("start"), F.get(ends, i).alias("end"),
+                part.alias("value"), F.right(F.get(parts, i - 1), F.lit(24)).alias("before")))),
+            F.isnotnull))
+
+    return bind(cut_at_matches(text, pattern), places)
+
 
-    def step(state: Column, part: Column) -> Column:
-        after = state["place"] + F.length(part)
-        match = F.struct(state["place"].alias("start"), after.alias("end"), part.alias("value"),
-                         state["before"].alias("before"))
-        return F.struct(after.alias("place"), (~state["inside"]).alias("inside"),
-                        F.right(part, F.lit(24)).alias("before"),
-                        F.when(state["inside"], F.concat(state["found"], F.array(match)))
-                        .otherwise(state["found"]).alias("found"))
+def _apart_from(spans: Column, others: Column) -> Column:
+    """``spans`` that overlap none of ``others``; both have ``kind``, ``start`` and ``end``."""
+    def marked(spans: Column, own: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
+            F.lit(own).alias("own")))
+
+    def filtered(every: Column) -> Column:
+        # The furthest end of the others so far, and the next of their starts from behind.
+        ends = running(F.transform(every, lambda s: F.when(s["own"], -1).otherwise(s["end"])),
+                       F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(every, lambda s: F.when(
+            ~s["own"], s["start"]))), F.least))
+        return bind(F.struct(ends.alias("ends"), starts.alias("starts")), lambda far: F.filter(
+            every, lambda s, i: s["own"] & (F.get(far["ends"], i) <= s["start"])
+            & (F.coalesce(F.get(far["starts"], i), s["end"]) >= s["end"])))
 
-    return F.when(F.size(parts) > 1, F.aggregate(parts, first, step)["found"]).otherwise(none)
+    kept = bind(F.array_sort(F.concat(marked(spans, True), marked(others, False))), filtered)
+    return F.transform(kept, lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
 def _evidence(word: Column) -> list[Column]:
@@ -119,6 +137,7 @@ class SecretModel:
 
 
 def _clean(text: Column) -> Column:
+    """``text`` without nulls and without the mark, in whose place stands the next character."""
     return F.replace(F.coalesce(text, F.lit("")), F.lit(MARK), F.lit("\x02"))
 
 
@@ -186,10 +205,9 @@ def personal_spans(text: Column, model: SecretModel) -> Column:
         return base
     secrets = F.when(has_digit, labelled("secret", F.filter(
         _code_words(text), lambda w: w["bits"].isin(model.accepted)))).otherwise(none)
-    return F.transform(F.array(F.struct(base.alias("base"), secrets.alias("secrets"))),
-                       lambda x: F.concat(x["base"], F.filter(x["secrets"], lambda s: ~F.exists(
-                           x["base"], lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])
-                       ))))[0]
+    return bind(F.struct(base.alias("base"), secrets.alias("secrets")), lambda x: F.when(
+        F.size(x["secrets"]) > 0, F.concat(x["base"], _apart_from(x["secrets"], x["base"])))
+        .otherwise(x["base"]))
 
 
 def find_personal_data(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:
@@ -207,21 +225,27 @@ def redact_personal_data(docs: DataFrame, model: SecretModel | None = None) -> D
     model = model or fit_secret_model(docs)
     spans = F.array_sort(F.transform("_spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    first = F.struct(F.lit(0).alias("place"), F.lit("").alias("done"))
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), state["place"] + 1, span["start"] - state["place"])
-        return F.struct(
-            F.greatest(state["place"], span["end"]).alias("place"),
-            F.when(span["start"] < state["place"], state["done"]).otherwise(F.concat(
-                state["done"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-            .alias("done"))
+    def between(pages: Column, start: Column, end: Column) -> Column:
+        """Characters of the text; cut out of its pages, this takes no longer far behind."""
+        first = F.floor(start / PAGE).cast("int")
+        near = F.slice(pages, first + 1, F.floor(end / PAGE).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * PAGE + 1, end - start)
+
+    def written(pages: Column, done: Column, span: Column) -> Column:
+        return F.when(span["start"] < done, "").otherwise(F.concat(
+            between(pages, done, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(
-            F.col("text"), state["place"] + 1, F.length("text")))
+    def replaced(x: Column) -> Column:
+        ends = running(F.transform(x["spans"], lambda s: s["end"]), F.greatest)
+        return bind(ends, lambda ends: F.concat(
+            F.array_join(F.transform(x["spans"], lambda s, i: written(
+                x["pages"], F.coalesce(F.get(ends, i - 1), F.lit(0)), s)), ""),
+            between(x["pages"], F.element_at(ends, -1), F.length("text"))))
 
+    pages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
     marked = docs.withColumn("_spans", personal_spans(F.col("text"), model))
     return marked.withColumn("text", F.when(
-        F.size("_spans") > 0, F.aggregate(spans, first, step, finish))
+        F.size("_spans") > 0, bind(F.struct(spans.alias("spans"), pages.alias("pages")),
+                                  replaced))
         .otherwise(F.col("text"))).select(*docs.columns)
