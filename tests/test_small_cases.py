@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from clicklens.functions.dates import GRAINS, bucket_label, epoch_to_ts, parse_epoch
 from clicklens.functions.text import csv_name, rebase_key, tsv_line_to_csv
 from clicklens.operators.clustering import dense_vector_clusters, label_rows
-from clicklens.operators.density import dbscan
 from clicklens.operators.customers import customer_monthly, customer_profile
+from clicklens.operators.density import dbscan
 from clicklens.operators.features import fit_value_indexer, value_codes
 from clicklens.operators.graph import edge_line_errors, friend_counts, parse_edges
 from clicklens.operators.relational import add_row_number, count_not_null, filter_values
@@ -25,6 +25,7 @@ from clicklens.plans.common import EventSpec
 from clicklens.plans.events import event_counts, feed_rejected_lines
 from clicklens.plans.graph import run_friend_count_job
 from clicklens.plans.logs import device_split, read_device_split, write_device_split
+from clicklens.sources import objects
 from clicklens.sources.objects import archive_status, expand_zip_archives, pending_archives
 from tests.helpers import lines_table, write_tables
 
@@ -284,3 +285,20 @@ def test_code_ties_follow_code_points_beyond_the_bmp(spark):
     model = fit_value_indexer(df, ["f"])
     codes = {r["f"]: r["f_index"] for r in model.transform(df).collect()}
     assert codes == {"ﬁ": 0.0, "\U0001F600": 1.0}
+
+
+def test_zip_members_are_read_as_a_stream(monkeypatch):
+    """Chunks of lines add up to the member's text, whatever stands at their borders."""
+    monkeypatch.setattr(objects, "_CHUNK_LINES", 3)
+    members = {"a": "1\r\n\n3\n4\né", "b": "", "c": "\n", "d": "x\n" * 9, "e/": ""}
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    found = {}
+    for chunk in objects._member_lines("k", content.getvalue()):
+        assert len(chunk) <= 3
+        for member, number, line in zip(chunk["member"], chunk["line_no"], chunk["line"]):
+            found.setdefault(member, []).append(line)
+            assert number == len(found[member])
+    assert found == {"a": ["1\r", "", "3", "4", "é"], "c": [""], "d": ["x"] * 9}
