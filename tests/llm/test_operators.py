@@ -227,6 +227,15 @@ def test_repeated_passages_are_found_and_other_texts_left_alone(spark):
     assert all(len(texts[r.doc_id][r.start:r.end].split()) == r.n_words for r in rows)
 
 
+def test_one_of_equal_rows_keeps_its_passages(spark):
+    text = " ".join(f"word{i * i}" for i in range(80))
+    docs = spark.createDataFrame([(7, text)] * 3 + [(9, text)], "doc_id long, text string")
+    rows = repeated_passages(docs).collect()
+    passages = {r.passage_id for r in rows}
+    assert passages and len(rows) == 4 * len(passages)
+    assert sorted(r.passage_id for r in rows if r.keep) == sorted(passages)
+
+
 def test_groups_dealt_out_in_blocks_lose_no_link(spark):
     rng = random.Random(10)
     passage = ["".join(rng.choices("abcdefghijkl", k=6)) for _ in range(60)]
