@@ -14,9 +14,13 @@ PARTS = 256
 #: Stands in a fingerprint for a part of which the text has no term.
 NO_TERMS = "0000"
 
-#: A lexicon of up to so many terms (some 100 MB) is sent to the texts; otherwise the terms of
+#: Terms of a lexicon that are sent to the texts as one row, to need little more than their own
+#: eight bytes each.
+ROW_TERMS = 16
+
+#: A lexicon of up to so many terms (some 400 MB) is sent to the texts; otherwise the terms of
 #: all texts are shuffled to it.
-SENT_TERMS = 2_000_000
+SENT_TERMS = 32_000_000
 
 
 def _terms(text: Column) -> Column:
@@ -72,14 +76,21 @@ def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     keys = [c for c in others if c not in maps]
     whole = F.transform(F.array(_terms(F.col("text"))), lambda t: F.struct(
         t.alias("terms"), F.xxhash64(F.array_sort(t)).alias("whole")))[0]
-    known = lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_known"))
-    if lexicon.count() <= SENT_TERMS:
+    size = lexicon.count()
+    rows = F.lit(size // ROW_TERMS + 1)
+    known = lexicon.groupBy(F.pmod("term", rows).alias("_slot")).agg(
+        F.collect_list("term").alias("_terms")).withColumn("_known", F.lit(True))
+    found_in = (F.pmod("_term", rows) == F.col("_slot")) & F.array_contains("_terms", F.col("_term"))
+    if size <= SENT_TERMS:
         known = F.broadcast(known)
+    else:
+        known = lexicon.select(F.col("term").alias("_slot"), F.lit(True).alias("_known"))
+        found_in = F.col("_term") == F.col("_slot")
     found = (docs.select(*others, F.monotonically_increasing_id().alias("_row"),
                          whole.alias("_t"))
              .select(*others, "_row", F.col("_t.whole").alias("_whole"),
                      F.explode_outer("_t.terms").alias("_term"))
-             .join(known, "_term", "left"))
+             .join(known, found_in, "left"))
     # Four fields fill a number, and exclusive or adds a term to its field in any order.
     part = F.pmod("_term", F.lit(PARTS)).cast("int")
     digits = F.xxhash64("_term").bitwiseAND(F.lit(0xFFFF))

@@ -306,6 +306,17 @@ def test_many_near_copies_keep_their_terms_in_the_lexicon(spark):
     assert pairs.select(F.min(fingerprint_likeness("a", "b"))).first()[0] > 0.8
 
 
+def test_terms_stay_with_their_texts_whatever_the_size_of_the_lexicon(spark):
+    docs = _docs(spark, ["some plain words", "other words", None])
+    small = spark.createDataFrame([("words",), ("plain",)], "w string").select(
+        F.xxhash64("w").alias("term"))
+    large = small.union(spark.range(3_000_000).select(F.xxhash64("id")))
+    found = lexicon_fingerprints(docs, large)
+    assert found.collect() == lexicon_fingerprints(docs, small).collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_empty_tables_give_no_rows(spark):
     none = _docs(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
