@@ -5,7 +5,8 @@ smallest hash of their id), and the pivots into branches, so that placing a row
 the branches and one branch's pivots only. Each query first scans its own cell to get an upper
 bound on its k-th neighbour distance, then visits only the cells whose pivot distance minus the
 cell radius is within the bound (triangle inequality), and keeps the k nearest candidates by
-(distance, id). In a cell, compressed vectors rule out most pairs before any exact distance. The
+(distance, id). For these visits neighbouring cells are joined to tiles, and a query is sent once
+to a tile, not to each of its cells. In a cell, compressed vectors rule out most pairs before any exact distance. The
 result equals brute force. Rows store no distance to any pivot, and no block of queries and
 training rows grows with the data.
 """
@@ -25,6 +26,9 @@ CELL_TARGET = 256
 BLOCK_ROWS = 2048
 #: About as many queries share one copy of a training block.
 QUERY_ROWS = 16384
+#: Into about so many tiles the training rows are dealt, as long as a tile has no more than
+#: ``TILE_ROWS`` of them; until then, the rows sent grow in proportion to the queries.
+TILES, TILE_ROWS = 24, 32768
 _SLACK = 1e-7
 _PAIR_SCHEMA = "_qid {qtype}, _tid bigint, _d double"
 
@@ -122,13 +126,14 @@ def may_be_nearest(queries: np.ndarray, train: np.ndarray, k: int, bounds: np.nd
     return np.nonzero((rough - error <= most[:, None]) & np.isfinite(rough))
 
 
-def _score_blocks(k: int, exclude_self: bool):
+def _score_blocks(k: int, exclude_self: bool, tree: _PivotTree | None = None):
     """Cogroup function: exact distances of one block of queries to one block of training
     rows, keeping each query's k nearest (distance, id) within the block.
 
-    Pairs that :func:`may_be_nearest` leaves get an exact distance. Squared differences are
-    summed coordinate by coordinate, in order, so equal vectors give bit-equal distances and ties
-    are decided by training id exactly as a brute-force scan would.
+    With a ``tree``, queries of neighbouring cells are taken together and compared only with the
+    cells within their bounds. Pairs that :func:`may_be_nearest` leaves get an exact distance.
+    Squared differences are summed coordinate by coordinate, in order, so equal vectors give
+    bit-equal distances and ties are decided by training id exactly as a brute-force scan would.
     """
 
     def empty() -> pd.DataFrame:
@@ -139,16 +144,29 @@ def _score_blocks(k: int, exclude_self: bool):
     def score(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or tdf.empty:
             return empty()
-        return pd.concat([score_part(qdf.iloc[i:i + BLOCK_ROWS], tdf)
-                          for i in range(0, len(qdf), BLOCK_ROWS)])
-
-    def score_part(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         tv, qv = _matrix(tdf["_tv"]), _matrix(qdf["_qv"])
         tid, qids = tdf["_tid"].to_numpy(dtype=np.int64), qdf["_qid"].to_numpy()
         bounds = np.full(len(qv), np.inf)
         if "_bound" in qdf:
             bounds = qdf["_bound"].to_numpy(dtype=np.float64)
             bounds = bounds + _SLACK * (1.0 + bounds)
+        order, near = np.arange(len(qv)), np.ones(len(tv), bool)
+        if tree is not None:
+            order, cells = np.argsort(tree.place(qv)[0], kind="stable"), tdf["_cell"].to_numpy()
+        step = max(1, min(BLOCK_ROWS, BLOCK_ROWS**2 // len(tv)))
+        parts = []
+        for i in range(0, len(order), step):
+            some = order[i:i + step]
+            if tree is not None:
+                visited = np.zeros(len(tree.pivots), bool)
+                visited[np.concatenate(tree.within(qv[some], bounds[some]))] = True
+                near = visited[cells]
+            if near.any():
+                parts.append(score_part(qids[some], qv[some], bounds[some], tid[near], tv[near]))
+        return pd.concat(parts) if parts else empty()
+
+    def score_part(qids: np.ndarray, qv: np.ndarray, bounds: np.ndarray, tid: np.ndarray,
+                   tv: np.ndarray) -> pd.DataFrame:
         rows, cols = may_be_nearest(qv, tv, k, bounds,
                                     qids[:, None] == tid if exclude_self else None)
         if len(rows) == 0:
@@ -177,6 +195,7 @@ class _PivotCells:
         self.n = train.count()
         if self.n == 0:
             return
+        self.tile_rows = min(max(BLOCK_ROWS, math.ceil(self.n / TILES)), TILE_ROWS)
         # Beyond CELL_TARGET squared rows, cells grow like their number, with the square root.
         p = max(1, min(math.isqrt(self.n), math.ceil(self.n / CELL_TARGET)))
         pivot_rows = (train.orderBy(F.xxhash64(F.col("_tid")), F.col("_tid")).limit(p)
@@ -192,11 +211,11 @@ class _PivotCells:
         self.place = place
         cells = train.withColumn("_at", place("_tv")).select(
             "_tid", "_tv", F.col("_at.cell").alias("_cell"), "_at.away", "_at.from_top").persist()
-        blocks = [0] * self.p
+        blocks, self.sizes = [0] * self.p, [0] * self.p
         for r in cells.groupBy("_cell").agg(F.max("away"), F.max("from_top"),
                                             F.count(F.lit(1))).collect():
             tree.measure(*r[:3])
-            blocks[r[0]] = math.ceil(r[3] / BLOCK_ROWS)
+            blocks[r[0]], self.sizes[r[0]] = math.ceil(r[3] / BLOCK_ROWS), r[3]
         self.blocks = F.array(*map(F.lit, blocks))
         # Rows of a cell are spread over its blocks by a hash of their id, so a crowded cell
         # is split without sorting it in one task.
@@ -212,16 +231,52 @@ class _PivotCells:
         """The one cell of each query that is searched first."""
         return F.array(self.place("_qv")["cell"])
 
-    def within_bound(self) -> Column:
-        """The cells that may hold a training row within each query's ``_bound``."""
-        tree = self.tree
+    def tiles(self) -> tuple[list[int], list[int]]:
+        """Each cell's first tile, and over how many tiles its rows are spread.
+
+        Cells of a branch follow each other, so near cells share tiles. Only a cell that is
+        larger than a tile has several.
+        """
+        most = self.tile_rows
+        first, spread, tile, filled = [0] * self.p, [1] * self.p, 0, 0
+        for cell in np.concatenate(self.tree.branches).tolist():
+            if filled and filled + self.sizes[cell] > most:
+                tile, filled = tile + 1, 0
+            first[cell], spread[cell] = tile, max(1, math.ceil(self.sizes[cell] / most))
+            tile, filled = tile + spread[cell] - 1, filled + self.sizes[cell]
+        return first, spread
+
+    def nearest_within(self, queries: DataFrame, keep: int, exclude_self: bool,
+                       qtype: str) -> DataFrame:
+        """Per query, the ``keep`` nearest training rows at most its ``_bound`` away.
+
+        A query is sent once to each tile that may hold such rows, and a tile's training rows
+        once for about as many queries that visit it.
+        """
+        tree, (first, spread) = self.tree, self.tiles()
+        holds = np.zeros((self.p, max(map(sum, zip(first, spread, strict=True)))), bool)
+        for cell in range(self.p):
+            holds[cell, first[cell]:first[cell] + spread[cell]] = True
 
         @F.pandas_udf("array<int>")
         def within(vecs: pd.Series, bounds: pd.Series) -> pd.Series:
-            return pd.Series(tree.within(_matrix(vecs), bounds.to_numpy()) if len(vecs) else [],
-                             dtype=object)
-
-        return within("_qv", "_bound")
+            cells = tree.within(_matrix(vecs), bounds.to_numpy()) if len(vecs) else []
+            return pd.Series([np.flatnonzero(holds[c].any(axis=0)) for c in cells], dtype=object)
+
+        visits = queries.withColumn("_tile", F.explode(within("_qv", "_bound"))).persist()
+        counts = dict(visits.groupBy("_tile").count().collect())
+        chunks = F.array(*[F.lit(math.ceil(counts.get(t, 0) / self.tile_rows)).cast("bigint")
+                           for t in range(holds.shape[1])])
+        visits = visits.withColumn("_qc", F.pmod(F.xxhash64("_qid"), F.get(chunks, "_tile")))
+        own = F.pmod(F.xxhash64("_tid"), F.get(F.array(*map(F.lit, spread)), F.col("_cell")))
+        train = self.cells.select("_cell", "_tid", "_tv", (F.get(F.array(
+            *map(F.lit, first)), F.col("_cell")) + own).cast("int").alias("_tile"))
+        train = train.withColumn("_n", F.get(chunks, "_tile")).where("_n > 0").select(
+            "_tile", "_cell", "_tid", "_tv",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)).alias("_qc"))
+        scored = visits.groupBy("_tile", "_qc").cogroup(train.groupBy("_tile", "_qc")).applyInPandas(
+            _score_blocks(keep, exclude_self, tree), _PAIR_SCHEMA.format(qtype=qtype))
+        return _first_pairs(scored, keep)
 
     def nearest_cells(self, count: int) -> Column:
         """About the ``count`` cells nearest to each query."""
@@ -256,9 +311,13 @@ class _PivotCells:
         keys = ["_cell", "_blk", "_qc"]
         scored = per_block.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInPandas(
             _score_blocks(keep, exclude_self), _PAIR_SCHEMA.format(qtype=qtype))
-        order = Window.partitionBy("_qid").orderBy("_d", "_tid")
-        return scored.withColumn("_rank", F.row_number().over(order)).where(
-            F.col("_rank") <= keep)
+        return _first_pairs(scored, keep)
+
+
+def _first_pairs(scored: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest pairs of each query, ranked."""
+    order = Window.partitionBy("_qid").orderBy("_d", "_tid")
+    return scored.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= keep)
 
 
 def _empty_pairs(spark, qid: str, qtype: str, tid: str) -> DataFrame:
@@ -279,9 +338,9 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
     ``tid``. With ``exclude_self`` a training row with ``tid == qid`` is never a neighbour
     of that query (leave one out).
 
-    Scoring runs per (cell, training block, query chunk) group of about :data:`BLOCK_ROWS`
-    training rows and :data:`QUERY_ROWS` queries, so no group grows with the data; each group
-    keeps only k candidates per query before the final per-query top-k.
+    Scoring runs per tile and chunk of queries, of about :data:`TILE_ROWS` rows each at most, so
+    no group grows with the data; each group keeps only k candidates per query before the final
+    per-query top-k.
     """
     qtype = queries.schema[qid].dataType.simpleString()
     cells = _PivotCells(train, tid, vec)
@@ -292,7 +351,7 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
     bound = home.where(F.col("_rank") == k).select("_qid", F.col("_d").alias("_bound"))
     visit = q.join(bound, "_qid", "left").withColumn(
         "_bound", F.coalesce(F.col("_bound"), F.lit(math.inf)))
-    return _named(cells.nearest(visit, cells.within_bound(), k, exclude_self, qtype), qid, tid)
+    return _named(cells.nearest_within(visit, k, exclude_self, qtype), qid, tid)
 
 
 def approx_knn_pairs(queries: DataFrame, train: DataFrame, k: int, probes: int = 3,

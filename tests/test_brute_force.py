@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import density
 from clicklens.operators.density import dbscan, density_roles
+from clicklens.operators import neighbours
 from clicklens.operators.neighbours import knn_pairs, may_be_nearest
 from clicklens.plans import clicks, customers, visitors
 from clicklens.plans.common import CAR_FEATURES
@@ -43,6 +44,24 @@ def test_knn_pairs_equal_brute_force(spark, exclude_self):
     assert by_q == _brute_knn(pts, pts, 7, exclude_self)
 
 
+def test_a_vector_is_sent_to_few_tiles_not_to_every_cell(spark, monkeypatch):
+    """In 32 dimensions nearly all cells must be visited; here there are 16 in 2 or 3 tiles."""
+    vectors = np.random.default_rng(3).normal(size=(4000, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                               "id bigint, vec array<double>")
+    sent = []
+    plain = neighbours._first_pairs
+    monkeypatch.setattr(neighbours, "_first_pairs", lambda scored, keep: (
+        sent.append(scored.count() / keep / 4000), plain(scored, keep))[1])
+    got = knn_pairs(df.withColumnRenamed("id", "qid"), df.withColumnRenamed("id", "tid"), 3,
+                    exclude_self=True).where("rank = 1").collect()
+    exact = ((vectors[:, None] - vectors[:500]) ** 2).sum(axis=2).T
+    exact[np.arange(500), np.arange(500)] = np.inf
+    found = {r["qid"]: r["tid"] for r in got}
+    assert [found[i] for i in range(500)] == exact.argmin(axis=1).tolist()
+    assert len(found) == 4000 and sent[-1] <= 3
+
+
 def test_compressed_bounds_discard_most_pairs():
     """Of pairs of 64-dimensional vectors under a fifth is left, all true neighbours among them."""
     rng = np.random.default_rng(2)
