@@ -22,8 +22,8 @@ from clicklens.sources.daily_logs import (
 )
 
 SPLIT_START, SPLIT_END = "2017-01-01", "2018-01-01"
-#: Writer tasks per output partition, so one very busy day is written in parallel.
-WRITE_SPREAD = 8
+#: Lines of a day that one task writes, so a very busy day is written in parallel.
+WRITE_LINES = 2_000_000
 
 
 def device_split(lines: DataFrame, start: str = SPLIT_START, end: str = SPLIT_END,
@@ -44,14 +44,18 @@ def write_device_split(lines: DataFrame, out: str, start: str = SPLIT_START,
     that no longer occurs, and a run that stopped halfway replaces none.
     """
     run = dt.datetime.now(dt.timezone.utc).strftime("run-%Y%m%dT%H%M%S.%f")
-    picked = select_daily_files(lines, start, end).withColumn("prefix", log_prefix("log_file"))
-    salt = F.pmod(F.xxhash64("log_file", "line_no"), F.lit(WRITE_SPREAD))
-    rows = picked.select(F.lit(run).alias("run"), "prefix", classify_device().alias("device"),
-                         "day", tsv_line_to_csv("line").alias("value"), salt.alias("_spread"))
+    # Names are read once per file, not for every line.
+    files = select_daily_files(lines.groupBy("log_file").count(), start, end).select(
+        "log_file", log_prefix("log_file").alias("prefix"), "day",
+        F.ceil(F.col("count") / WRITE_LINES).alias("_tasks")).persist()
+    salt = F.pmod(F.xxhash64("log_file", "line_no"), F.col("_tasks"))
+    rows = lines.join(F.broadcast(files), "log_file").select(
+        F.lit(run).alias("run"), "prefix", classify_device().alias("device"), "day",
+        tsv_line_to_csv("line").alias("value"), salt.alias("_spread"))
     (rows.repartition("prefix", "device", "day", "_spread").drop("_spread")
          .write.mode("append").partitionBy("run", "prefix", "device", "day")
          .option("lineSep", "\n").text(f"{out}/lines"))
-    picked.select(F.lit(run).alias("run"), "prefix", "day").distinct().write.mode(
+    files.select(F.lit(run).alias("run"), "prefix", "day").distinct().write.mode(
         "append").parquet(f"{out}/days")
 
 

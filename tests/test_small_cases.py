@@ -162,6 +162,15 @@ def test_device_split_rerun_replaces_only_its_days(spark, tmp_path):
         ("d,Desktop", "desktop", "2017-03-02")]
 
 
+def test_device_split_writes_one_file_per_day_and_device(spark, tmp_path):
+    out = tmp_path / "split"
+    write_device_split(lines_table(spark, {
+        f"s_2017-03-0{day}.tsv": ["a\tMobile Web", "b\tDesktop"] * 40 for day in (1, 2)},
+        file_col="log_file"), str(out))
+    assert len(list(out.glob("lines/**/*.txt"))) == 4
+    assert read_device_split(spark, str(out)).count() == 160
+
+
 def test_archive_candidates_and_markers(spark):
     keys = ["raw/feed_1.zip", "done/feed_1.zip", "raw/2017/feed_2.zip", "raw/other.zip",
             "raw/feed_3.ZIP", "raw/feed_4.zip.part", "done/2018/feed_9.zip"]
