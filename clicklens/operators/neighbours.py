@@ -100,6 +100,12 @@ class _PivotTree:
         return out
 
 
+def _own_precision(table: DataFrame, vec: str) -> Column:
+    """The vectors as they are sent: single precision stays so, as half the bytes hold it."""
+    single = table.schema[vec].dataType.simpleString() == "array<float>"
+    return F.col(vec) if single else F.col(vec).cast("array<double>")
+
+
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
@@ -190,7 +196,7 @@ class _PivotCells:
 
     def __init__(self, train: DataFrame, tid: str, vec: str):
         train = train.select(F.col(tid).alias("_tid"),
-                             F.col(vec).cast("array<double>").alias("_tv"))
+                             _own_precision(train, vec).alias("_tv"))
         train = train.where(F.col("_tv").isNotNull()).persist()
         self.n = train.count()
         if self.n == 0:
@@ -224,7 +230,7 @@ class _PivotCells:
 
     def queries(self, queries: DataFrame, qid: str, vec: str) -> DataFrame:
         q = queries.where(F.col(vec).isNotNull()).select(
-            F.col(qid).alias("_qid"), F.col(vec).cast("array<double>").alias("_qv"))
+            F.col(qid).alias("_qid"), _own_precision(queries, vec).alias("_qv"))
         return q.persist()
 
     def home(self) -> Column:
@@ -333,8 +339,8 @@ def knn_pairs(queries: DataFrame, train: DataFrame, k: int, exclude_self: bool =
               qid: str = "qid", tid: str = "tid", vec: str = "vec") -> DataFrame:
     """The k nearest training rows of every query: ``qid, tid, distance, rank`` (1..k).
 
-    ``queries`` has ``qid, vec`` and ``train`` has ``tid, vec`` (``array<double>``, equal
-    lengths); rows with a null vector take no part. Ties in distance go to the smaller
+    ``queries`` has ``qid, vec`` and ``train`` has ``tid, vec`` (arrays of equal lengths, whose
+    numbers are taken as doubles); rows with a null vector take no part. Ties in distance go to the smaller
     ``tid``. With ``exclude_self`` a training row with ``tid == qid`` is never a neighbour
     of that query (leave one out).
 

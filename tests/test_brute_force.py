@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.operators import density
+from clicklens.operators import density, neighbours
 from clicklens.operators.density import dbscan, density_roles
-from clicklens.operators import neighbours
 from clicklens.operators.neighbours import knn_pairs, may_be_nearest
 from clicklens.plans import clicks, customers, visitors
 from clicklens.plans.common import CAR_FEATURES
@@ -62,6 +61,22 @@ def test_a_vector_is_sent_to_few_tiles_not_to_every_cell(spark, monkeypatch):
     assert len(found) == 4000 and sent[-1] <= 3
 
 
+def test_vectors_of_single_precision_are_sent_as_such_and_compared_as_doubles(spark):
+    vectors = np.random.default_rng(4).normal(size=(200, 8)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                               "id bigint, vec array<float>")
+    train = df.withColumnRenamed("id", "tid")
+    assert neighbours._PivotCells(train, "tid", "vec").cells.schema["_tv"].dataType.simpleString(
+        ) == "array<float>"
+
+    def pairs(kind):
+        queries, rows = (df.select(F.col("id").alias(c), F.col("vec").cast(kind)) for c in (
+            "qid", "tid"))
+        return sorted(knn_pairs(queries, rows, 3, exclude_self=True).collect())
+
+    assert pairs("array<float>") == pairs("array<double>")
+
+
 def test_compressed_bounds_discard_most_pairs():
     """Of pairs of 64-dimensional vectors under a fifth is left, all true neighbours among them."""
     rng = np.random.default_rng(2)
