Nearest neighbours: check a tile's queries against its own cells only

Symptom: accuracy takes 49 CPU seconds on 51,282 vectors but 2.8 on 10,256, a growth to the power 1.8.
Evidence: A fifth of the time in comparing vectors, measured on one tile, went into distances from each query to the pivots of all cells; this was repeated in every tile, and the number of cells grows with the rows.
Fix: Inside a tile, only the pivots of the cells it holds are measured; which tiles a query visits is decided as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 540 s, shuffle 2.08 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.06 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 250 -> 166 MB; at 6 GB of input CPU 26243 -> 12953 s, shuffle 13.21 -> 12.89 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 12.78 GB, longest task 366 -> 206 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 523 -> 309 s, shuffle 0.97 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.52 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 210 -> 150 MB.

@@ -78,10 +78,18 @@ class _PivotTree:
         branch = next(i for i, b in enumerate(self.branches) if cell in b)
         self.radii[1][branch] = max(self.radii[1][branch], from_top)
 
+    def _reach(self, vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds, widened by what rounding may add to a distance."""
+        return bounds + _SLACK * (1.0 + self.size + np.sqrt((vectors * vectors).sum(axis=1)))
+
+    def reached(self, cells: np.ndarray, vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Those of a few ``cells`` that may hold others at most ``bounds`` away from any vector."""
+        nearest = _distances(vectors, self.pivots[cells]) - self.radii[0][cells]
+        return cells[(nearest <= self._reach(vectors, bounds)[:, None]).any(axis=0)]
+
     def within(self, vectors: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         """For each vector, the cells that may hold others at most ``bounds`` away."""
-        slack = _SLACK * (1.0 + self.size + np.sqrt((vectors * vectors).sum(axis=1)))
-        reach = bounds + slack
+        reach = self._reach(vectors, bounds)
         open_branches = _distances(vectors, self.tops) - self.radii[1] <= reach[:, None]
         rows, cells = [], []
         for branch, members in enumerate(self.branches):
@@ -173,14 +181,13 @@ def _score_blocks(k: int, exclude_self: bool, tree: _PivotTree | None = None):
         order, near = np.arange(len(qv)), np.ones(len(tv), bool)
         if tree is not None:
             order, cells = np.argsort(tree.place(qv)[0], kind="stable"), tdf["_cell"].to_numpy()
+            held = np.unique(cells)
         step = max(1, min(BLOCK_ROWS, BLOCK_ROWS**2 // len(tv)))
         parts = []
         for i in range(0, len(order), step):
             some = order[i:i + step]
             if tree is not None:
-                visited = np.zeros(len(tree.pivots), bool)
-                visited[np.concatenate(tree.within(qv[some], bounds[some]))] = True
-                near = visited[cells]
+                near = np.isin(cells, tree.reached(held, qv[some], bounds[some]))
             if near.any():
                 parts.append(score_part(qids[some], qv[some], bounds[some], tid[near], tv[near]))
         return pd.concat(parts) if parts else empty()

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,32 @@ def test_bounds_discard_pairs_without_ranking_them(monkeypatch):
     assert ranked == [3] and (left[:3] == (exact[:3] <= np.sort(exact[:3], axis=1)[:, 4:5])).all()
 
 
+def test_queries_of_a_tile_meet_only_the_pivots_of_its_cells(monkeypatch):
+    """The other cells' pivots decided which tiles a query visits, and are not needed there."""
+    rng = np.random.default_rng(8)
+    train, queries = rng.random((900, 2)), rng.random((300, 2))
+    tree = neighbours._PivotTree(train[:60])
+    cells, away, from_top = tree.place(train)
+    for cell in range(60):
+        tree.measure(cell, away[cells == cell].max(), from_top[cells == cell].max())
+    tile = np.flatnonzero(cells < 7)
+    sizes = []
+    plain = neighbours._distances
+    monkeypatch.setattr(neighbours, "_distances",
+                        lambda a, b: (sizes.append(len(a) * len(b)), plain(a, b))[1])
+    tree.place(queries)
+    placing = sum(sizes)
+    sizes.clear()
+    got = neighbours._score_blocks(2, False, tree)(
+        pd.DataFrame({"_qid": range(300), "_qv": list(queries), "_bound": 0.2}),
+        pd.DataFrame({"_cell": cells[tile], "_tid": tile, "_tv": list(train[tile])}))
+    assert sum(sizes) == placing + 300 * 7
+    found = {(q, t) for q, t, d in got.itertuples(index=False) if d <= 0.2}
+    exact = plain(queries, train[tile])
+    assert found == {(q, tile[i]) for q in range(300) for i in exact[q].argsort()[:2]
+                     if exact[q, i] <= 0.2}
+
+
 def test_repeated_ids_are_each_compared_but_never_with_themselves(spark):
     """Rows of one id are no neighbours of each other, and each of them has neighbours."""
     points = [(1, [0.0, 0.0]), (1, [9.0, 0.0]), (2, [1.0, 0.0]), (3, [9.5, 0.0]), (4, None)]
